@@ -206,4 +206,4 @@ def ef_trend_28d(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily model feature table."""
-    return _lineage(spark, data_dir).features()
+    return Lineage.read(spark, data_dir, reuse=True).features()

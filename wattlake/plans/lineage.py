@@ -12,16 +12,28 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import activities, effort, features, fitness, ingest, reports, samples
+from wattlake.session import materialize
 from wattlake.sources.tables import RawTables, read_raw
 
 
 class Lineage:
-    def __init__(self, raw: RawTables):
+    """Derived tables of one store.
+
+    With ``reuse=True`` the tables that several later steps read (scored
+    activities, intervals) are written once below the shared folder and read
+    back, instead of being recomputed from the raw records by each step.
+    """
+
+    def __init__(self, raw: RawTables, reuse: bool = False):
         self.raw = raw
+        self.reuse = reuse
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "Lineage":
-        return cls(read_raw(spark, data_dir))
+    def read(cls, spark: SparkSession, data_dir: str, reuse: bool = False) -> "Lineage":
+        return cls(read_raw(spark, data_dir), reuse)
+
+    def _shared(self, df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if self.reuse else df
 
     @cached_property
     def status(self) -> DataFrame:
@@ -61,11 +73,11 @@ class Lineage:
 
     @cached_property
     def scored(self) -> DataFrame:
-        return samples.score_activities(self.clean, self.enriched)
+        return self._shared(samples.score_activities(self.clean, self.enriched), "scored")
 
     @cached_property
     def intervals(self) -> DataFrame:
-        return effort.build_intervals(self.enriched)
+        return self._shared(effort.build_intervals(self.enriched), "intervals")
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -30,23 +30,39 @@ def build_session(app_name: str = "wattlake", master: str | None = None, **conf:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job state.
+    """The cluster's shared folder for checkpoints, saved models and job state.
 
-    Read from ``spark.checkpoint.dir`` (set it on the cluster, or call
-    ``SparkContext.setCheckpointDir``). Jobs keep their state below it.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint folder.
+    Where neither is set, a folder below the session's warehouse location
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) is taken and
+    registered as the checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        jsc = spark.sparkContext._jsc
-        opt = jsc.sc().getCheckpointDir()
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = opt.get() if opt.isDefined() else None
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        path = warehouse.rstrip("/") + "/_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        opt = spark.sparkContext._jsc.sc().getCheckpointDir()
+        path = opt.get() if opt.isDefined() else path
     return path.rstrip("/")
 
 
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once below the shared folder and read it back.
+
+    Cuts the lineage before a job reads the same rows many times (model
+    fits, fold loops), so a lost executor costs a re-read, not a recompute
+    of everything upstream.
+    """
+    spark = df.sparkSession
+    path = job_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
