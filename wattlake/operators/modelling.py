@@ -173,9 +173,10 @@ def spearman_screen(rows: DataFrame, features: list[str], target: str) -> DataFr
     y_rank = _average_ranks(y_long).select(*KEYS, F.col("rank").alias("_ry"))
     joined = x_rank.join(y_rank, list(KEYS))
     corr = joined.groupBy("feature").agg(
-        F.corr("_rx", "_ry").alias("_r"), F.stddev_pop("_rx").alias("_sx"))
+        F.covar_pop("_rx", "_ry").alias("_cov"), F.stddev_pop("_rx").alias("_sx"), F.stddev_pop("_ry").alias("_sy"))
+    corr = corr.withColumn("_r", F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy")))
     df = nulls.join(corr, "feature", "left").withColumn("n", F.lit(n_rows).cast("long"))
-    ok = (F.col("_nv") == F.col("n")) & (F.col("_sx") > 0) & ~F.isnan(F.col("_r"))
+    ok = (F.col("_nv") == F.col("n")) & (F.col("_sx") > 0) & (F.col("_sy") > 0) & F.col("_r").isNotNull()
     df = df.withColumn("spearman_r", F.when(ok, F.col("_r")))
     df = df.withColumn("p_value", F.when(F.col("spearman_r").isNotNull(),
                                          correlation_p(F.col("spearman_r"), F.col("n").cast("double"))))
