@@ -50,13 +50,21 @@ def parse_local_time(text: Column) -> Column:
 def parse_utc_time(text: Column) -> Column:
     """Time text, optionally with an offset such as '+00:00', to its UTC wall-clock time.
 
-    With an offset the instant is converted to UTC independently of the
-    session time zone; without one the text is taken as UTC already.
+    Text already in UTC ('+00:00' or 'Z') only loses its suffix; another
+    offset is converted through the instant, independently of the session
+    time zone; text without an offset is taken as UTC already.
     """
-    has_offset = text.rlike(r"(Z|[+-]\d\d(:?\d\d)?)$")
+    utc_suffix = F.endswith(text, F.lit("+00:00"))
+    zulu = F.endswith(text, F.lit("Z"))
+    has_offset = text.rlike(r"[+-]\d\d(:?\d\d)?$")
     instant = text.try_cast("timestamp")
     as_utc = F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch_ntz())
-    return F.when(has_offset, as_utc).otherwise(text.try_cast("timestamp_ntz"))
+    return (
+        F.when(utc_suffix, text.substr(F.lit(1), F.length(text) - 6).try_cast("timestamp_ntz"))
+        .when(zulu, text.substr(F.lit(1), F.length(text) - 1).try_cast("timestamp_ntz"))
+        .when(has_offset, as_utc)
+        .otherwise(text.try_cast("timestamp_ntz"))
+    )
 
 
 def round_half_even(value: Column, places: int) -> Column:

@@ -20,7 +20,7 @@ INTERVAL_COLUMNS = (
 )
 
 
-def power_profile(samples: DataFrame, keys: list[str]) -> DataFrame:
+def power_profile(samples: DataFrame, keys: list[str], extra_aggs: tuple = ()) -> DataFrame:
     """Per group of ``keys``: sample count, normalized power and aerobic decoupling, unrounded.
 
     Normalized power: with fewer than 30 rows the mean power; otherwise the
@@ -29,6 +29,9 @@ def power_profile(samples: DataFrame, keys: list[str]) -> DataFrame:
     ``n div 2`` and compares efficiency (NP over mean heart rate) of the two
     halves: ``100·(ef1 − ef2)/ef1``; 0 for short groups, a zero or missing
     heart rate, or ``ef1 = 0``; NULL when a half has no power.
+
+    ``extra_aggs`` are further aggregates of the same groups, computed in the
+    same aggregation and kept in the output.
     """
     w = Window.partitionBy(*keys).orderBy("seq")
     n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
@@ -49,6 +52,7 @@ def power_profile(samples: DataFrame, keys: list[str]) -> DataFrame:
         F.avg(F.when(second, F.col("heart_rate"))).alias("_hr2"),
         F.avg(F.when(first, F.pow("_mh", 4))).alias("_m4a"),
         F.avg(F.when(second, F.pow("_mh", 4))).alias("_m4b"),
+        *extra_aggs,
     )
     np_ = F.when(F.col("n_samples") < cfg.NP_WINDOW, F.col("_mean_power")).otherwise(F.pow("_m4", 0.25))
     ef1 = F.pow("_m4a", 0.25) / F.col("_hr1")
@@ -60,7 +64,8 @@ def power_profile(samples: DataFrame, keys: list[str]) -> DataFrame:
         .when(ef1 == 0, F.lit(0.0))
         .otherwise(100.0 * (ef1 - ef2) / ef1)
     )
-    return agg.select(*keys, "n_samples", np_.alias("np"), decoupling.alias("decoupling"))
+    extra = [c for c in agg.columns if not c.startswith("_") and c not in keys and c != "n_samples"]
+    return agg.select(*keys, "n_samples", np_.alias("np"), decoupling.alias("decoupling"), *extra)
 
 
 def ride_normalized_power(enriched: DataFrame) -> DataFrame:
@@ -129,21 +134,23 @@ def build_intervals(enriched: DataFrame) -> DataFrame:
     rides = enriched.filter(F.col("route") == "power")
     blocks = segment_blocks(rides)
     keys = [*RIDE_KEYS, "block_id"]
-    summary = blocks.groupBy(*keys).agg(
+    measured = power_profile(blocks, keys, extra_aggs=(
         F.first("status").alias("status"),
-        F.count(F.lit(1)).alias("duration_s"),
         round_half_even(F.avg("cadence"), 3).alias("cadence"),
         round_half_even(F.avg("heart_rate"), 3).alias("avg_hr"),
         round_half_even(F.avg("power"), 3).alias("avg_power"),
         F.min_by("ts", F.when(F.col("ts").isNotNull(), F.col("seq"))).alias("start_ts"),
         F.first("ftp").alias("ftp"),
         F.first("source_file").alias("source_file"),
+    ))
+    nxt = F.lead("n_samples", 1, 0).over(Window.partitionBy(*RIDE_KEYS).orderBy("block_id"))
+    out = measured.select(
+        *keys, "status", F.col("n_samples").alias("duration_s"), "cadence", "avg_hr", "avg_power", "start_ts",
+        nxt.cast("long").alias("next_duration_s"),
+        round_half_even(F.col("np"), 3).alias("np_power"),
+        round_half_even(F.col("decoupling"), 3).alias("decoupling"),
+        "ftp", "source_file",
     )
-    prof = power_profile(blocks, keys).select(
-        *keys, round_half_even(F.col("np"), 3).alias("np_power"),
-        round_half_even(F.col("decoupling"), 3).alias("decoupling"))
-    nxt = F.lead("duration_s", 1, 0).over(Window.partitionBy(*RIDE_KEYS).orderBy("block_id"))
-    out = summary.join(prof, keys).withColumn("next_duration_s", nxt.cast("long"))
     ef = F.when((F.col("avg_hr") == 0) | F.col("avg_hr").isNull(), None).otherwise(
         F.col("np_power") / F.col("avg_hr"))
     label = classify(F.col("avg_power") / F.col("ftp"), F.col("duration_s"), F.col("next_duration_s"),

@@ -162,21 +162,37 @@ def activity_summaries(messages: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def ride_records(records: DataFrame, kept: DataFrame) -> DataFrame:
-    """Record rows of kept files, distinct by position, hash-partitioned by athlete and activity.
-
-    The records are joined on (athlete, stem) and then matched on the path, so
-    the single exchange of the big table is on the ride key. Every later
-    window and aggregate over samples is keyed by the ride and reuses it.
+    """Record rows of kept files, one per position, typed, with ``copies`` (raw rows it stood for).
+
+    Fields are parsed on the scan side, so the exchange carries typed columns.
+    Records are joined to the kept files on (athlete, stem) and then matched
+    on the path; Spark broadcasts the kept-file list when it is small and
+    otherwise shuffles both sides on the ride key. Repeated rows are dropped
+    inside the ride window (a copy follows its original in ``seq`` order), so
+    the big table crosses a single exchange, keyed by the ride, and every
+    later window and aggregate over samples reuses that partitioning.
     """
+    fields = F.col("fields")
     recs = records.select(
         ATHLETE, file_stem(F.col("file_path")).alias(ACTIVITY),
-        F.col("file_path").alias("record_path"), "seq", "fields",
+        F.col("file_path").alias("record_path"), "seq",
+        parse_utc_time(fields["timestamp"]).alias("ts"),
+        parse_double(fields["power"]).alias("power"),
+        parse_double(fields["heart_rate"]).alias("heart_rate"),
+        parse_double(fields["cadence"]).alias("cadence"),
+        F.map_contains_key(fields, "power").alias("key_power"),
+        F.map_contains_key(fields, "heart_rate").alias("key_hr"),
+        F.map_contains_key(fields, "cadence").alias("key_cadence"),
+        F.map_filter(fields, lambda k, v: ~k.isin(*SAMPLE_CHANNELS)).alias("extras"),
     )
     joined = recs.join(kept, list(RIDE_KEYS), "inner").filter(F.col("record_path") == F.col("file_path"))
+    ordered = Window.partitionBy(*RIDE_KEYS).orderBy("seq")
+    prev = F.lag("seq").over(ordered)
     return (
-        joined.groupBy(ATHLETE, ACTIVITY, "seq")
-        .agg(F.first("fields").alias("fields"), F.first("source_file").alias("source_file"),
-             F.count(F.lit(1)).alias("copies"))
+        joined.withColumn("copies", F.count(F.lit(1)).over(Window.partitionBy(*RIDE_KEYS, "seq")))
+        .withColumn("_first", prev.isNull() | (prev != F.col("seq")))
+        .filter("_first")
+        .drop("_first", "record_path", "file_path")
     )
 
 
@@ -188,22 +204,11 @@ def build_samples(rides: DataFrame) -> DataFrame:
     """
     ride = Window.partitionBy(*RIDE_KEYS)
     ordered = ride.orderBy("seq")
-    fields = F.col("fields")
-    typed = rides.select(
-        ATHLETE, ACTIVITY, "seq", "source_file",
-        parse_utc_time(fields["timestamp"]).alias("ts"),
-        parse_double(fields["power"]).alias("power"),
-        parse_double(fields["heart_rate"]).alias("heart_rate"),
-        parse_double(fields["cadence"]).alias("cadence"),
-        F.map_contains_key(fields, "power").alias("_p"),
-        F.map_contains_key(fields, "heart_rate").alias("_h"),
-        F.map_filter(fields, lambda k, v: ~k.isin(*SAMPLE_CHANNELS)).alias("extras"),
-    )
-    return typed.select(
+    return rides.select(
         ATHLETE, ACTIVITY,
         (F.row_number().over(ordered) - 1).cast("int").alias("seq"),
         "ts", "power", "heart_rate", "cadence", "source_file",
-        F.max("_p").over(ride).alias("has_power"),
-        F.max("_h").over(ride).alias("has_hr"),
+        F.max("key_power").over(ride).alias("has_power"),
+        F.max("key_hr").over(ride).alias("has_hr"),
         "extras",
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattlake import config as cfg
 from wattlake.config import ACTIVITY, ATHLETE, RIDE_KEYS
-from wattlake.functions.columns import parse_double, parse_utc_time, round_half_even
+from wattlake.functions.columns import round_half_even
 
 ENRICHED_COLUMNS = (
     "athlete_id", "activity_id", "seq", "ts", "power", "heart_rate", "cadence", "is_work", "hr_zone",
@@ -79,25 +79,23 @@ def zone_time(enriched: DataFrame) -> DataFrame:
 def sensor_coverage(rides: DataFrame) -> DataFrame:
     """Channel presence, drop-out shares, repeated records and largest time gap per activity.
 
-    ``rides`` holds one row per distinct record with ``copies``, the number of
-    raw rows it stood for.
+    ``rides`` holds one typed row per distinct record with ``copies``, the
+    number of raw rows it stood for, and key-presence flags.
     """
-    fields = F.col("fields")
-    ts = parse_utc_time(fields["timestamp"])
     w = Window.partitionBy(*RIDE_KEYS).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    df = rides.withColumn("_ts", ts).withColumn("_prev", F.last("_ts", ignorenulls=True).over(w))
-    gap = F.when(F.col("_ts").isNotNull(), F.timestamp_diff("SECOND", F.col("_prev"), F.col("_ts")))
+    df = rides.withColumn("_prev", F.last("ts", ignorenulls=True).over(w))
+    gap = F.when(F.col("ts").isNotNull(), F.timestamp_diff("SECOND", F.col("_prev"), F.col("ts")))
 
-    def null_share(key: str):
-        return F.avg(parse_double(fields[key]).isNull().cast("double"))
+    def null_share(col: str):
+        return F.avg(F.col(col).isNull().cast("double"))
 
     return df.groupBy(*RIDE_KEYS).agg(
         F.count(F.lit(1)).alias("n_records"),
-        F.max(F.map_contains_key(fields, "power")).alias("has_power"),
+        F.max("key_power").alias("has_power"),
         null_share("power").alias("power_null_share"),
-        F.max(F.map_contains_key(fields, "heart_rate")).alias("has_hr"),
+        F.max("key_hr").alias("has_hr"),
         null_share("heart_rate").alias("hr_null_share"),
-        F.max(F.map_contains_key(fields, "cadence")).alias("has_cadence"),
+        F.max("key_cadence").alias("has_cadence"),
         null_share("cadence").alias("cadence_null_share"),
         (F.sum("copies") - F.count(F.lit(1))).alias("duplicate_records"),
         F.coalesce(F.max(gap), F.lit(0)).cast("long").alias("max_gap_s"),
