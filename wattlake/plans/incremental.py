@@ -1,0 +1,110 @@
+"""Incremental upkeep of stored tables as new files are uploaded.
+
+Every derived value (duplicate choice, threshold fills, scores, calendar)
+depends only on one athlete's uploads. Stored tables are therefore Parquet
+datasets partitioned by ``athlete_id``: a merge recomputes the athletes whose
+inputs changed, from the whole upload store, and overwrites only their
+partitions (dynamic partition overwrite). Other athletes' files are not
+touched, and repeating a merge gives the same table, so a merge interrupted
+by a lost executor or driver can simply be run again.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wattlake.config import ATHLETE
+from wattlake.operators.fitness import CALENDAR_COLUMNS
+from wattlake.plans.lineage import Lineage
+from wattlake.session import materialize
+from wattlake.sources.tables import RawTables
+
+
+def restrict(raw: RawTables, athletes: DataFrame) -> RawTables:
+    """The upload store limited to some athletes (a semi-join on each raw table)."""
+    ids = athletes.select(ATHLETE).distinct()
+    return RawTables(
+        files=raw.files.join(ids, ATHLETE, "left_semi"),
+        messages=raw.messages.join(ids, ATHLETE, "left_semi"),
+        records=raw.records.join(ids, ATHLETE, "left_semi"),
+    )
+
+
+def files_before(raw: RawTables, files: DataFrame) -> RawTables:
+    """The upload store as it was with only ``files`` uploaded."""
+    paths = files.select("file_path")
+    return RawTables(
+        files=files,
+        messages=raw.messages.join(paths, "file_path", "left_semi"),
+        records=raw.records.join(paths, "file_path", "left_semi"),
+    )
+
+
+def write_by_athlete(df: DataFrame, path: str, full: bool = False) -> None:
+    """Write rows partitioned by athlete; unless ``full``, replace only the athletes present."""
+    mode = "static" if full else "dynamic"
+    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+     .partitionBy(ATHLETE).parquet(path))
+
+
+def read_by_athlete(spark: SparkSession, path: str, columns) -> DataFrame:
+    """A table written by :func:`write_by_athlete`, in its original column order."""
+    df = spark.read.option("basePath", path).parquet(path)
+    return df.withColumn(ATHLETE, F.col(ATHLETE).cast("long")).select(*columns)
+
+
+def store_clean_activities(spark: SparkSession, raw: RawTables, path: str) -> None:
+    """Build the clean activities table from scratch."""
+    write_by_athlete(Lineage(raw).clean, path, full=True)
+
+
+def merge_clean_activities(spark: SparkSession, path: str, raw: RawTables, new_files: DataFrame) -> DataFrame:
+    """Bring a stored clean activities table up to date after ``new_files`` were uploaded.
+
+    ``raw`` is the upload store with the new files included. The athletes
+    who uploaded are recomputed whole (a new copy may replace the kept file,
+    and fills may change their other rides); their partitions are replaced.
+    Returns the athletes that were rewritten.
+    """
+    athletes = new_files.select(ATHLETE).distinct()
+    fresh = materialize(Lineage(restrict(raw, athletes)).clean, "activities-merge")
+    write_by_athlete(fresh, path)
+    return athletes
+
+
+def store_calendar(spark: SparkSession, raw: RawTables, path: str) -> None:
+    """Build the calendar table from scratch."""
+    write_by_athlete(Lineage(raw).calendar, path, full=True)
+
+
+def _changed_from(stored: DataFrame, fresh: DataFrame, keys: list[str], columns) -> DataFrame:
+    """Per athlete, the first key day at which stored and fresh rows differ (either side missing included)."""
+    values = [c for c in columns if c not in keys]
+    s = stored.select(*keys, F.struct(*values).alias("_s"))
+    f = fresh.select(*keys, F.struct(*values).alias("_f"))
+    both = s.join(f, keys, "full_outer")
+    differs = ~F.col("_s").eqNullSafe(F.col("_f"))
+    return both.filter(differs).groupBy(ATHLETE).agg(F.min("day").alias("_from"))
+
+
+def merge_calendar(spark: SparkSession, path: str, raw: RawTables, new_files: DataFrame) -> DataFrame:
+    """Bring a stored calendar up to date after ``new_files`` were uploaded.
+
+    The uploading athletes' calendars are recomputed from the whole store;
+    for each athlete whose calendar changed, rows from the first changed day
+    on are replaced or inserted (a new earlier first day extends the range
+    back) and earlier rows keep their stored values. Athletes whose calendar
+    did not change, and all other athletes, are not rewritten. Returns the
+    athletes that were rewritten, with their first changed day.
+    """
+    athletes = new_files.select(ATHLETE).distinct()
+    fresh = Lineage(restrict(raw, athletes)).calendar
+    stored = read_by_athlete(spark, path, CALENDAR_COLUMNS).join(athletes, ATHLETE, "left_semi")
+    keys = [ATHLETE, "day"]
+    first = _changed_from(stored, fresh, keys, CALENDAR_COLUMNS)
+    keep = stored.join(first, ATHLETE).filter(F.col("day") < F.col("_from")).select(*CALENDAR_COLUMNS)
+    redo = fresh.join(first, ATHLETE).filter(F.col("day") >= F.col("_from")).select(*CALENDAR_COLUMNS)
+    merged = materialize(keep.unionByName(redo), "calendar-merge")
+    write_by_athlete(merged.sortWithinPartitions(ATHLETE, "day"), path)
+    return first
