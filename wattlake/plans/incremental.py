@@ -102,7 +102,7 @@ def merge_calendar(spark: SparkSession, path: str, raw: RawTables, new_files: Da
     fresh = Lineage(restrict(raw, athletes)).calendar
     stored = read_by_athlete(spark, path, CALENDAR_COLUMNS).join(athletes, ATHLETE, "left_semi")
     keys = [ATHLETE, "day"]
-    first = _changed_from(stored, fresh, keys, CALENDAR_COLUMNS)
+    first = materialize(_changed_from(stored, fresh, keys, CALENDAR_COLUMNS), "calendar-changes")
     keep = stored.join(first, ATHLETE).filter(F.col("day") < F.col("_from")).select(*CALENDAR_COLUMNS)
     redo = fresh.join(first, ATHLETE).filter(F.col("day") >= F.col("_from")).select(*CALENDAR_COLUMNS)
     merged = materialize(keep.unionByName(redo), "calendar-merge")
