@@ -56,22 +56,38 @@ def fill_thresholds(df: DataFrame) -> DataFrame:
     A NULL takes the latest strictly earlier non-NULL value (ordered by start,
     then activity id). A THHR or VO2max still NULL then takes the athlete's
     latest non-NULL value. Rows that are not cycling or have no start neither
-    give nor take: they sit in their own window partition and are left as
-    they are. Both frames grow from the partition start, so Spark evaluates
-    them in one streaming pass over the sorted rows.
+    give nor take.
+
+    The scan is split by start day, so one athlete's rides are spread over
+    many tasks: rides are filled from earlier rides of the same day, then
+    from the last value of the athlete's earlier days (a window over one row
+    per day), and finally from the athlete's latest value (an aggregate).
     """
+    cols = FILL_FORWARD + FILL_BOTH_WAYS
     donor = (F.col("activity_cat") == "cycling") & F.col("start_time").isNotNull()
-    keyed = df.withColumn("_donor", donor)
-    w = Window.partitionBy(ATHLETE, "_donor").orderBy("start_time", ACTIVITY)
-    earlier = w.rowsBetween(Window.unboundedPreceding, -1)
-    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    base = df.withColumn("_donor", donor).withColumn("_day", F.to_date("start_time"))
+    order = F.struct("start_time", ACTIVITY)
+    keys = [ATHLETE, "_donor"]
+
+    def latest(c: str):
+        return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+
+    in_day = Window.partitionBy(*keys, "_day").orderBy("start_time", ACTIVITY).rowsBetween(
+        Window.unboundedPreceding, -1)
+    base = base.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(in_day) for c in cols})
+    per_day = base.groupBy(*keys, "_day").agg(*[latest(c).alias(f"_day_{c}") for c in cols])
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select(*keys, "_day", *[
+        F.last(f"_day_{c}", ignorenulls=True).over(earlier_days).alias(f"_carry_{c}") for c in cols])
+    overall = base.groupBy(*keys).agg(*[latest(c).alias(f"_all_{c}") for c in FILL_BOTH_WAYS])
+    joined = base.join(carry, [*keys, "_day"], "left").join(overall, keys, "left")
     fills = {}
-    for c in FILL_FORWARD + FILL_BOTH_WAYS:
-        filled = F.coalesce(F.col(c), F.last(c, ignorenulls=True).over(earlier))
+    for c in cols:
+        filled = F.coalesce(F.col(c), F.col(f"_in_{c}"), F.col(f"_carry_{c}"))
         if c in FILL_BOTH_WAYS:
-            filled = F.coalesce(filled, F.last(c, ignorenulls=True).over(whole))
+            filled = F.coalesce(filled, F.col(f"_all_{c}"))
         fills[c] = F.when(F.col("_donor"), filled).otherwise(F.col(c))
-    return keyed.withColumns(fills).drop("_donor")
+    return joined.withColumns(fills).select(*df.columns)
 
 
 def clean_activities(raw: DataFrame) -> DataFrame:

@@ -120,18 +120,29 @@ def out_of_fold_predictions(rows: DataFrame, features: list[str], target: str, p
 
 
 def regression_metrics(predictions: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """Pooled MAE and R² (1 − SSE/SST; NULL when all actuals are equal)."""
+    """Pooled MAE and R² (1 − SSE/SST; NULL when all actuals are equal).
+
+    The mean of the actuals is aggregated first and joined back by group, so
+    no window gathers all predictions in one task.
+    """
     by = by or []
-    w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(1))
-    df = predictions.withColumn("_mean", F.avg("actual").over(w))
-    agg = (df.groupBy(*by) if by else df.groupBy()).agg(
+    keyed = predictions.withColumn("_g", F.lit(0))
+    group = by or ["_g"]
+    means = keyed.groupBy(*group).agg(F.avg("actual").alias("_mean"))
+    df = keyed.join(means, group)
+    agg = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.abs(F.col("actual") - F.col("predicted"))).alias("mae"),
         F.sum(F.pow(F.col("actual") - F.col("predicted"), 2)).alias("_sse"),
         F.sum(F.pow(F.col("actual") - F.col("_mean"), 2)).alias("_sst"),
     )
     r2 = F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst"))
-    return agg.select(*by, "n", "mae", r2.alias("r2"))
+    out = agg.select(*by, "n", "mae", r2.alias("r2"))
+    if by:
+        return out
+    empty = predictions.sparkSession.createDataFrame([(0,)], "n long").select(
+        F.col("n"), F.lit(None).cast("double").alias("mae"), F.lit(None).cast("double").alias("r2"))
+    return out.unionByName(empty).orderBy(F.col("n").desc()).limit(1)
 
 
 def feature_importance(spark: SparkSession, fitted: FittedForest) -> DataFrame:
@@ -228,11 +239,15 @@ def attribution_summary(attributions: DataFrame, k: int = 15) -> DataFrame:
 
 
 def calibration_table(predictions: DataFrame) -> DataFrame:
-    """Actual and predicted pairs with their joint minimum and maximum on every row."""
-    w = Window.partitionBy(F.lit(1))
-    lo = F.least(F.min("actual").over(w), F.min("predicted").over(w))
-    hi = F.greatest(F.max("actual").over(w), F.max("predicted").over(w))
-    return predictions.select(*KEYS, "actual", "predicted", lo.alias("lo"), hi.alias("hi"))
+    """Actual and predicted pairs with their joint minimum and maximum on every row.
+
+    The two bounds are one aggregate row, read back as literals.
+    """
+    row = predictions.agg(
+        F.least(F.min("actual"), F.min("predicted")).alias("lo"),
+        F.greatest(F.max("actual"), F.max("predicted")).alias("hi")).first()
+    return predictions.select(*KEYS, "actual", "predicted", F.lit(row["lo"]).cast("double").alias("lo"),
+                              F.lit(row["hi"]).cast("double").alias("hi"))
 
 
 def prediction_preview(predictions: DataFrame, n: int = 20) -> DataFrame:
