@@ -68,19 +68,22 @@ def power_profile(samples: DataFrame, keys: list[str], extra_aggs: tuple = ()) -
     return agg.select(*keys, "n_samples", np_.alias("np"), decoupling.alias("decoupling"), *extra)
 
 
+def ride_power(enriched: DataFrame) -> DataFrame:
+    """Per power ride: sample count, NP, intensity factor and decoupling (3 places), in one pass."""
+    rides = enriched.filter(F.col("route") == "power")
+    prof = power_profile(rides, list(RIDE_KEYS), extra_aggs=(F.first("ftp").alias("ftp"),))
+    return prof.select(ATHLETE, ACTIVITY, "n_samples", "np", (F.col("np") / F.col("ftp")).alias("intensity_factor"),
+                       round_half_even(F.col("decoupling"), 3).alias("decoupling"))
+
+
 def ride_normalized_power(enriched: DataFrame) -> DataFrame:
     """Normalized power and intensity factor (NP ÷ FTP) of every power ride."""
-    rides = enriched.filter(F.col("route") == "power")
-    prof = power_profile(rides, list(RIDE_KEYS))
-    ftp = rides.groupBy(*RIDE_KEYS).agg(F.first("ftp").alias("ftp"))
-    return prof.join(ftp, list(RIDE_KEYS)).select(
-        ATHLETE, ACTIVITY, "n_samples", "np", (F.col("np") / F.col("ftp")).alias("intensity_factor"))
+    return ride_power(enriched).select(ATHLETE, ACTIVITY, "n_samples", "np", "intensity_factor")
 
 
 def ride_decoupling(enriched: DataFrame) -> DataFrame:
     """Aerobic decoupling of every power ride taken whole, rounded half to even to 3 places."""
-    prof = power_profile(enriched.filter(F.col("route") == "power"), list(RIDE_KEYS))
-    return prof.select(ATHLETE, ACTIVITY, "n_samples", round_half_even(F.col("decoupling"), 3).alias("decoupling"))
+    return ride_power(enriched).select(ATHLETE, ACTIVITY, "n_samples", "decoupling")
 
 
 def segment_blocks(rides: DataFrame, max_rest: int = cfg.MAX_BRIDGED_REST) -> DataFrame:

@@ -118,10 +118,10 @@ def work_rest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, NP, intensity, decoupling and work time per activity."""
-    lin = _lineage(spark, data_dir)
+    lin = Lineage.read(spark, data_dir, reuse=True)
+    power = effort.ride_power(lin.enriched)
     return reports.activity_overview(
-        lin.scored, lin.thresholds, effort.ride_normalized_power(lin.enriched),
-        effort.ride_decoupling(lin.enriched), effort.work_rest_profile(lin.intervals), lin.intervals)
+        lin.scored, lin.thresholds, power, power, effort.work_rest_profile(lin.intervals), lin.intervals)
 
 
 def time_in_effort_by_athlete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def ef_by_label_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_in_label_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds per athlete, day and label."""
-    return features.time_in_label_daily(_lineage(spark, data_dir).intervals)
+    return features.time_in_label_daily(Lineage.read(spark, data_dir, reuse=True).intervals)
 
 
 def daily_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +168,7 @@ def daily_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_load_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged EWMAs of daily label seconds, in long form."""
-    return features.label_load_ewma(_lineage(spark, data_dir).intervals)
+    return features.label_load_ewma(Lineage.read(spark, data_dir, reuse=True).intervals)
 
 
 # --- calendar ---------------------------------------------------------------------------
