@@ -85,12 +85,12 @@ def _tree_paths(nodes: dict[int, tuple], out: list[LeafPath]) -> float:
                 zero=np.array([conds[f][2] for f in feats], dtype=np.float64),
                 value=float(prediction),
             ))
-            expected += stats[0] / root_cover * prediction
+            expected += (stats[0] / root_cover if root_cover > 0 else 1.0) * prediction
             continue
         thr = float(threshold[0])
         cover = stats[0]
         for child, lo, hi in ((left, -math.inf, thr), (right, thr, math.inf)):
-            ratio = nodes[child][1][0] / cover
+            ratio = nodes[child][1][0] / cover if cover > 0 else 0.0
             lo0, hi0, z0 = conds.get(feature, (-math.inf, math.inf, 1.0))
             nxt = dict(conds)
             nxt[feature] = (max(lo0, lo), min(hi0, hi), z0 * ratio)
@@ -129,7 +129,7 @@ def shap_values(forest: ForestPaths, x: np.ndarray) -> np.ndarray:
             q_one[:, m - 1] = poly[:, m]
             for k in range(m - 1, 0, -1):
                 q_one[:, k - 1] = poly[:, k] - z * q_one[:, k]
-            q_zero = poly[:, :m] / z
+            q_zero = poly[:, :m] / z if z > 0 else np.zeros((n, m))
             q = np.where(o[:, None] > 0, q_one, q_zero)
             phi[:, p.features[i]] += p.value * (o - z) * (q @ w)
     return phi / max(forest.n_trees, 1)

@@ -91,7 +91,7 @@ class TargetModel:
     def summary(self) -> DataFrame:
         """The trainer's results in long form: section, name, value."""
         metrics = ml.regression_metrics(self.predictions)
-        m = metrics.select(F.stack(3, F.lit("n"), F.col("n").cast("double"), F.lit("mae"), F.col("mae"),
+        m = metrics.select(F.stack(F.lit(3), F.lit("n"), F.col("n").cast("double"), F.lit("mae"), F.col("mae"),
                                    F.lit("r2"), F.col("r2")).alias("name", "value"))
         parts = [
             m.select(F.lit("validation").alias("section"), "name", "value"),
