@@ -18,7 +18,9 @@ def file_name(path: Column) -> Column:
 def file_stem(path: Column) -> Column:
     """Base name without its last extension (cut at the last '.'); the whole name if it has none."""
     name = file_name(path)
-    return F.when(F.instr(name, ".") > 0, F.regexp_replace(name, r"\.[^.]*$", "")).otherwise(name)
+    ext = F.substring_index(name, ".", -1)
+    cut = name.substr(F.lit(1), F.length(name) - F.length(ext) - 1)
+    return F.when(F.instr(name, ".") > 0, cut).otherwise(name)
 
 
 def file_extension(path: Column) -> Column:

@@ -90,8 +90,17 @@ def assign_folds(rows: DataFrame, k: int, seed: int) -> DataFrame:
 
 
 def number_rows(rows: DataFrame) -> DataFrame:
-    """Fold = position of the row in athlete and day order (one fold per row)."""
-    return rows.withColumn("fold", (F.row_number().over(Window.orderBy(*KEYS)) - 1).cast("int"))
+    """Fold = position of the row in athlete and day order (one fold per row).
+
+    Positions are the athlete's offset (a running count over one row per
+    athlete) plus the day's rank within the athlete, so no window holds all rows.
+    """
+    counts = rows.groupBy(ATHLETE).agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(ATHLETE, (F.sum("_n").over(Window.orderBy(ATHLETE).rowsBetween(
+        Window.unboundedPreceding, -1))).alias("_offset"))
+    within = F.row_number().over(Window.partitionBy(ATHLETE).orderBy("day")) - 1
+    return rows.join(offsets, ATHLETE).withColumn(
+        "fold", (F.coalesce(F.col("_offset"), F.lit(0)) + within).cast("int")).drop("_offset")
 
 
 def out_of_fold_predictions(rows: DataFrame, features: list[str], target: str, params: ForestParams,
