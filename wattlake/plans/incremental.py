@@ -21,9 +21,18 @@ from wattlake.session import materialize
 from wattlake.sources.tables import RawTables
 
 
+# Up to this many athletes a restriction is a literal IN list, which prunes
+# athlete partitions and Parquet row groups at the scan; beyond it a semi-join.
+PRUNE_LIST_LIMIT = 10_000
+
+
 def restrict(raw: RawTables, athletes: DataFrame) -> RawTables:
-    """The upload store limited to some athletes (a semi-join on each raw table)."""
+    """The upload store limited to some athletes."""
     ids = athletes.select(ATHLETE).distinct()
+    few = ids.limit(PRUNE_LIST_LIMIT + 1).collect()
+    if len(few) <= PRUNE_LIST_LIMIT:
+        keep = F.col(ATHLETE).isin([r[0] for r in few])
+        return RawTables(raw.files.filter(keep), raw.messages.filter(keep), raw.records.filter(keep))
     return RawTables(
         files=raw.files.join(ids, ATHLETE, "left_semi"),
         messages=raw.messages.join(ids, ATHLETE, "left_semi"),
