@@ -100,3 +100,19 @@ def test_ewma_closed_form(spark, days):
 def test_rule_table_is_complete():
     assert len(cfg.INTERVAL_RULES) == 18
     assert len(cfg.all_labels()) == 24
+
+
+def test_ewma_of_a_day_ignores_later_days(spark):
+    import datetime as dt
+    start = dt.date(2024, 1, 1)
+    base = [(1, start + dt.timedelta(days=i), float(i % 7) * 10) for i in range(60)]
+    changed = [(a, d, x + 500.0 if i == 40 else x) for i, (a, d, x) in enumerate(base)]
+    spec = {"e": ("x", 7)}
+
+    def run(rows):
+        df = spark.createDataFrame(rows, "a long, day date, x double")
+        return [r.e for r in with_ewmas(df, ["a"], "day", spec).orderBy("day").collect()]
+
+    a, b = run(base), run(changed)
+    assert a[:40] == b[:40]
+    assert all(y > x for x, y in zip(a[40:], b[40:]))
