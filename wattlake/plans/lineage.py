@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import activities, effort, features, fitness, ingest, reports, samples
@@ -69,7 +70,10 @@ class Lineage:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return samples.enrich(self.samples, self.thresholds)
+        df = samples.enrich(self.samples, self.thresholds)
+        # Stored steps read the enriched samples more than once (scores, intervals):
+        # keep them in executor memory, spilling to disk, rather than recompute.
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
 
     @cached_property
     def scored(self) -> DataFrame:
