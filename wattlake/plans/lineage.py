@@ -91,5 +91,10 @@ class Lineage:
     def rejects(self) -> DataFrame:
         return reports.rejected_files(self.status, self.ranked, self.kept, self.samples, self.thresholds)
 
+    def release(self) -> None:
+        """Drop cached intermediates, so a later job over changed input recomputes them."""
+        if "enriched" in self.__dict__:
+            self.__dict__["enriched"].unpersist()
+
     def features(self, labels: list[str] | None = None) -> DataFrame:
         return features.build_features(self.calendar, self.intervals, labels)

@@ -36,9 +36,13 @@ class TargetModel:
         self.params = params or ForestParams()
         self.parallelism = parallelism
 
+    @cached_property
+    def _lineage(self) -> Lineage:
+        return Lineage.read(self.spark, self.data_dir, reuse=True)
+
     @cached_property
     def features_table(self) -> DataFrame:
-        return Lineage.read(self.spark, self.data_dir, reuse=True).features()
+        return self._lineage.features()
 
     @cached_property
     def feature_names(self) -> list[str]:
@@ -49,7 +53,9 @@ class TargetModel:
         """Days with the target: keys, model inputs and target, materialized."""
         rows = feat.training_rows(self.features_table, self.target).select(
             ATHLETE, "day", *self.feature_names, F.col(self.target).cast("double").alias(self.target))
-        return materialize(rows, f"training-{self.target}")
+        stored = materialize(rows, f"training-{self.target}")
+        self._lineage.release()
+        return stored
 
     def folds(self) -> DataFrame:
         if self.target == DECOUPLING:
