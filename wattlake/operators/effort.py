@@ -89,22 +89,37 @@ def ride_decoupling(enriched: DataFrame) -> DataFrame:
 def segment_blocks(rides: DataFrame, max_rest: int = cfg.MAX_BRIDGED_REST) -> DataFrame:
     """Number the work/rest blocks of each ride.
 
-    Runs of equal work flag are numbered (gaps and islands); rest runs of at
+    Runs of equal work flag are found (gaps and islands); rest runs of at
     most ``max_rest`` rows become work in one pass, ride ends included; the
     blocks are then the maximal runs of the bridged flag, ``block_id`` from 1.
+
+    A run's length only matters up to ``max_rest``, so its end is looked for
+    in a frame of the next ``max_rest`` rows. All windows share the ride's
+    ``seq`` order: one sort per ride.
     """
     ride = Window.partitionBy(*RIDE_KEYS).orderBy("seq")
     running = ride.rowsBetween(Window.unboundedPreceding, 0)
+    ahead = ride.rowsBetween(1, max_rest)
 
-    def run_starts(flag: str) -> Column:
+    def starts(flag: str) -> Column:
         prev = F.lag(flag).over(ride)
-        return F.when(prev.isNull() | (prev != F.col(flag)), 1).otherwise(0)
+        return prev.isNull() | (prev != F.col(flag))
 
-    df = rides.withColumn("_run", F.sum(run_starts("is_work")).over(running))
-    run_len = F.count(F.lit(1)).over(Window.partitionBy(*RIDE_KEYS, "_run"))
-    df = df.withColumn("status", F.when((F.col("is_work") == 0) & (run_len <= max_rest), 1)
-                       .otherwise(F.col("is_work")))
-    return df.withColumn("block_id", F.sum(run_starts("status")).over(running).cast("long")).drop("_run")
+    df = rides.withColumns({
+        "_idx": F.row_number().over(ride) - 1,
+        "_n": F.count(F.lit(1)).over(Window.partitionBy(*RIDE_KEYS)),
+        "_start": starts("is_work"),
+    })
+    run_first = F.max(F.when(F.col("_start"), F.col("_idx"))).over(running)
+    next_start = F.min(F.when(F.col("_start"), F.col("_idx"))).over(ahead)
+    df = df.withColumns({"_first": run_first, "_next": next_start})
+    run_last = (F.when(F.col("_next").isNotNull(), F.col("_next") - 1)
+                .when(F.col("_idx") + max_rest >= F.col("_n") - 1, F.col("_n") - 1)
+                .otherwise(F.col("_idx") + max_rest + 1))
+    short_rest = (F.col("is_work") == 0) & (run_last - F.col("_first") + 1 <= max_rest)
+    df = df.withColumn("status", F.when(short_rest, 1).otherwise(F.col("is_work")))
+    df = df.withColumn("block_id", F.sum(starts("status").cast("long")).over(running))
+    return df.drop("_idx", "_n", "_start", "_first", "_next")
 
 
 def _label_rules(intensity: Column, duration: Column, rest: Column, cadence: Column) -> Column:
