@@ -1,0 +1,25 @@
+"""Digests of token ids, for comparing encodings without shipping them."""
+
+from __future__ import annotations
+
+import zlib
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def ids_crc32(ids: Column) -> Column:
+    """Unsigned crc32 of the ids written as little-endian unsigned 32-bit numbers."""
+    @F.pandas_udf("long")
+    def crc(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in series:
+            yield batch.map(lambda x: zlib.crc32(x.astype("<u4").tobytes()), na_action="ignore")
+
+    return crc(ids)
+
+
+def ids_sha256(ids: Column) -> Column:
+    """Lower-case hex SHA-256 of the decimal ids joined by commas."""
+    return F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256)
