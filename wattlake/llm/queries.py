@@ -10,7 +10,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm import bpe, digests, hmm, licences, packing, rollups, rules, urls
+from wattlake.llm import (
+    bpe,
+    digests,
+    hmm,
+    licences,
+    near_duplicates,
+    packing,
+    resampling,
+    rollups,
+    rules,
+    urls,
+    vectors,
+)
 from wattlake.session import job_dir, materialize
 
 
@@ -64,6 +76,23 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return hmm.score_documents(table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out")))
 
 
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of every document against the good and harmless labelled ones, and the draw."""
+    return resampling.drawn(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    rows = vectors.quantized(table(spark, data_dir, "embeddings"))
+    queries = rows.where("vec_id % 50 = 0").select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
+    return vectors.PivotIndex(rows).search(queries, 5).select("query_id", "rank", "vec_id", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates of every document."""
+    return near_duplicates.group_near_duplicates(table(spark, data_dir, "documents"))
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of every document's ids and of the text decoded from them."""
     path = tokenizer_file("byte_bpe_50k.json")
