@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 
 LONG_PART = 4096  # characters without a space from which a part is encoded as a tree
 LEAF = 1024  # characters per leaf of that tree
-REMEMBERED = 800_000  # encoded parts kept per worker process
+REMEMBERED = 400_000  # encoded parts kept per worker process
 TEXT_AT_ONCE = 1 << 20  # characters split at a time, so that memory stays flat
 PLAIN = re.compile(r"[\n!-~\xa1-\u017f]*")  # Latin letters and marks, read alike by every splitter
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 4096
-SHARD_TOKENS = 3_000_000  # tokens of the documents indexed together
+SHARD_TOKENS = 1_000_000  # tokens of the documents indexed together
 QUERY_TERMS = 16  # of a seed, by BM25 weight
 K1, B = 1.2, 0.75
 
@@ -48,10 +48,16 @@ def token_document_counts(tokens: DataFrame) -> pd.DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, "int64")
         for batch in batches:
-            found = np.bincount(terms_of(*flat(batch.column(0)))[1])
-            if len(found) > len(total):
-                total, found = found, total
-            total[:len(found)] += found
+            ids, bounds = flat(batch.column(0))
+            first = 0
+            while first < batch.num_rows:  # about as many tokens at a time as a shard has
+                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SHARD_TOKENS)))
+                part = slice(bounds[first], bounds[min(last, batch.num_rows)])
+                found = np.bincount(terms_of(ids[part], bounds[first:last + 1] - bounds[first])[1])
+                if len(found) > len(total):
+                    total, found = found, total
+                total[:len(found)] += found
+                first = last
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["token", "documents"])
 
