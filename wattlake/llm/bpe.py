@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 LONG_PART = 4096  # characters without a space from which a part is encoded as a tree
 LEAF = 1024  # characters per leaf of that tree
 REMEMBERED = 400_000  # encoded parts kept per worker process
+ROWS_AT_ONCE = 256
 TEXT_AT_ONCE = 1 << 20  # characters split at a time, so that memory stays flat
 PLAIN = re.compile(r"[\n!-~\xa1-\u017f]*")  # Latin letters and marks, read alike by every splitter
 
@@ -212,6 +213,11 @@ def decoder(path: str) -> Decoder:
     return Decoder(path)
 
 
+def slices(series: pd.Series) -> Iterator[pd.Series]:
+    """Parts of an Arrow batch whose results are sent on at once, so that they needn't all be held."""
+    return (series.iloc[i:i + ROWS_AT_ONCE] for i in range(0, len(series), ROWS_AT_ONCE))
+
+
 def encode_column(text: Column, tokenizer_path: str, end_id: int | None = None) -> Column:
     """``array<int>`` of token ids of a text column, equal to the library's encoding
     without added special tokens. Null and empty texts give no ids; ``end_id``, if
@@ -222,8 +228,8 @@ def encode_column(text: Column, tokenizer_path: str, end_id: int | None = None)
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = encoder(tokenizer_path)
         for series in texts:
-            yield pd.Series([np.concatenate([ids, tail]).astype("int32") for ids in model.encode(series)],
-                            dtype=object)
+            for part in slices(series):
+                yield pd.Series([np.concatenate([ids, tail]).astype("int32") for ids in model.encode(part)], dtype=object)
 
     return encode(text)
 
@@ -234,6 +240,7 @@ def decode_column(ids: Column, tokenizer_path: str) -> Column:
     def decode(series: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = decoder(tokenizer_path)
         for batch in series:
-            yield pd.Series([None if x is None else model.decode(x) for x in batch], dtype=object)
+            for part in slices(batch):
+                yield pd.Series([None if x is None else model.decode(x) for x in part], dtype=object)
 
     return decode(ids)
