@@ -26,9 +26,10 @@ from tokenizers import Tokenizer
 
 LONG_PART = 4096  # characters without a space from which a part is encoded as a tree
 LEAF = 1024  # characters per leaf of that tree
-REMEMBERED = 400_000  # encoded parts kept per worker process
+REMEMBERED = 500_000  # encoded parts kept per worker process
 ROWS_AT_ONCE = 256
 TEXT_AT_ONCE = 1 << 20  # characters split at a time, so that memory stays flat
+CLOSED = re.compile(r"([A-Za-z\xdf-\xf6\xf8-\xff\xc0-\xd6\xd8-\xde]+)([.,]?)\Z")
 PLAIN = re.compile(r"[\n!-~\xa1-\u017f]*")  # Latin letters and marks, read alike by every splitter
 
 
@@ -136,9 +137,13 @@ class Encoder:
 
     def _learn(self, parts: set[str]) -> None:
         """Encodes new parts; None marks one that white space may tie to the next."""
-        if len(self.seen) + len(parts) > REMEMBERED:
+        if len(self.seen) + len(parts.difference(self.seen)) > REMEMBERED:
             self.seen.clear()
-        latin = []
+        latin, inflected = [], []
+        if not self.space:  # capitals don't matter, and a closing mark is a token of its own
+            new = parts.difference(self.seen)
+            inflected = [(p, m[1].lower(), m[2]) for p in new if (m := CLOSED.match(p)) and (m[2] or not p.islower())]
+            parts = new.difference(p for p, _, _ in inflected).union(*zip(*((w, mark) for _, w, mark in inflected)))
         for part in parts.difference(self.seen):
             if self.space and (not part or part[-1].isspace()):
                 self.seen[part] = None
@@ -147,6 +152,7 @@ class Encoder:
             else:
                 self.seen[part] = self._library(self.space + part)
         self.seen.update(zip(latin, self.latin.encode(latin)))
+        self.seen.update((p, self.seen[word] + self.seen[mark]) for p, word, mark in inflected)
 
     def _long(self, text: str) -> bytes:
         """A text with a long stretch free of spaces."""
@@ -218,18 +224,27 @@ def slices(series: pd.Series) -> Iterator[pd.Series]:
     return (series.iloc[i:i + ROWS_AT_ONCE] for i in range(0, len(series), ROWS_AT_ONCE))
 
 
-def encode_column(text: Column, tokenizer_path: str, end_id: int | None = None) -> Column:
+def encode_column(text: Column, tokenizer_path: str) -> Column:
     """``array<int>`` of token ids of a text column, equal to the library's encoding
-    without added special tokens. Null and empty texts give no ids; ``end_id``, if
-    given, is put after every text's ids."""
-    tail = np.array([] if end_id is None else [end_id], "<u4")
-
+    without added special tokens. Null and empty texts give no ids."""
     @F.pandas_udf("array<int>")
     def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = encoder(tokenizer_path)
         for series in texts:
             for part in slices(series):
-                yield pd.Series([np.concatenate([ids, tail]).astype("int32") for ids in model.encode(part)], dtype=object)
+                yield pd.Series([ids.astype("int32") for ids in encoder(tokenizer_path).encode(part)], dtype=object)
+
+    return encode(text)
+
+
+def packed_column(text: Column, tokenizer_path: str, end_id: int) -> Column:
+    """Token ids as binary, little-endian unsigned 32-bit numbers, with ``end_id`` after them."""
+    end = np.array([end_id], "<u4").tobytes()
+
+    @F.pandas_udf("binary")
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for series in texts:
+            for part in slices(series):
+                yield pd.Series([ids.tobytes() + end for ids in encoder(tokenizer_path).encode(part)], dtype=object)
 
     return encode(text)
 

@@ -23,15 +23,14 @@ SHARD_TOKENS = 1_000_000  # tokens of the documents indexed together
 QUERY_TERMS = 16  # of a seed, by BM25 weight
 K1, B = 1.2, 0.75
 
-PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids array<int>"
+PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
-def flat(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Values and row bounds of an Arrow list column."""
-    if isinstance(column, pa.ChunkedArray):
-        column = column.combine_chunks()
-    bounds = column.offsets.to_numpy()
-    return column.values.to_numpy(zero_copy_only=False)[bounds[0]:bounds[-1]], bounds - bounds[0]
+def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids and row bounds of a column of packed ids."""
+    bounds = np.frombuffer(column.buffers()[1], "int32")[column.offset:column.offset + len(column) + 1].astype("int64") // 4
+    data = np.frombuffer(column.buffers()[2] or b"", "<u4", count=bounds[-1])
+    return data[bounds[0]:], bounds - bounds[0]
 
 
 def terms_of(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,14 +144,14 @@ class Shard:
 def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Cuts tokenised documents into pieces and lays them out in sequences of ``window`` tokens.
 
-    ``tokens`` has ``doc_id`` and ``ids`` (array<int>) and should be a stored table, as
+    ``tokens`` has ``doc_id`` and ``ids`` (packed, as in the result) and should be a stored table, as
     it is read twice. Every id comes to lie in exactly one piece; documents without ids
     (null or empty) have none. Sequences are full, except for the end of each shard,
     which is laid out in powers of two and so needs no padding either. Rows with a
     repeated or null ``doc_id`` are packed as documents of their own. Shards follow the
     table's partitions and stay below ``shard_tokens`` plus one document.
     """
-    size = tokens.agg(F.count("ids").alias("n"), F.sum(F.size("ids")).alias("tokens")).first()
+    size = tokens.agg(F.count("ids").alias("n"), F.sum(F.octet_length("ids") / 4).alias("tokens")).first()
     if not size.n:
         return tokens.sparkSession.createDataFrame([], PIECES)
     counts = token_document_counts(tokens)
@@ -181,10 +180,10 @@ def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKE
             doc, start, length, whole, sequence, offset = np.array(rows, "int64").T
             at = bounds[doc] + start
             out = np.concatenate([ids[a:b] for a, b in zip(at.tolist(), (at + length).tolist())])
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]), pa.int32()),
-                                             pa.array(out, pa.int32()))
+            packed = pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(np.cumsum([0, *length * 4], dtype="int32")),
+                                                                    pa.py_buffer(out)])
             yield pa.RecordBatch.from_arrays(
-                [names.take(pa.array(doc)), *map(pa.array, (start, length, whole, sequence, offset)), lists],
+                [names.take(pa.array(doc)), *map(pa.array, (start, length, whole, sequence, offset)), packed],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
         docs, parts, held = [], [], 0
@@ -201,4 +200,4 @@ def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKE
         if parts:
             yield from shard(docs, parts)
 
-    return (tokens.where("size(ids) > 0").select(F.col("doc_id").cast("long"), "ids").mapInArrow(lay_out, PIECES))
+    return (tokens.where("octet_length(ids) > 0").select(F.col("doc_id").cast("long"), "ids").mapInArrow(lay_out, PIECES))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from wattlake.llm import (
     bpe,
-    digests,
     hmm,
     licences,
     near_duplicates,
@@ -98,15 +97,15 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = tokenizer_file("byte_bpe_50k.json")
     ids = bpe.encode_column(F.col("text"), path)
     return (table(spark, data_dir, "documents").select("doc_id", ids.alias("ids"))
-            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digests.ids_sha256(F.col("ids")).alias("ids_sha256"),
+            .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                     F.sha2(bpe.decode_column(F.col("ids"), path), 256).alias("decoded_sha256")))
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pieces of tokenised documents laid out in windows of 4096 tokens."""
-    ids = bpe.encode_column(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    ids = bpe.packed_column(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id=2)
     tokens = materialize(docs.select("doc_id", ids.alias("ids")), "packing-tokens")
-    return packing.pack(tokens).select("doc_id", "start", "length", digests.ids_crc32(F.col("ids")).alias("ids_crc32"),
+    return packing.pack(tokens).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                                        "doc_tokens", "sequence_id", "offset")
 
 
