@@ -171,16 +171,20 @@ class Encoder:
     def _some(self, texts: list[str]) -> Iterator[bytes]:
         split = [t.split(" ") for t in texts]
         start = 1 if self.space else 0  # the first part has no space before it
-        self._learn({p for p in set(chain.from_iterable(s[start:] for s in split)) if len(p) < LONG_PART})
+        distinct = set(chain.from_iterable(split))
+        long = {p for p in distinct if len(p) >= LONG_PART}
+        self._learn(distinct - long)
         for text, parts in zip(texts, split):
-            if len(text) >= LONG_PART and max(map(len, parts)) >= LONG_PART:
+            if long and not long.isdisjoint(parts):
                 yield self._long(text)
-                continue
-            found = list(map(self.seen.__getitem__, parts[start:]))
-            if start and parts[0][-1:].isspace() or None in found:
-                yield self._library(text)  # tokens of a run of white space depend on what follows it
+            elif not start:
+                yield b"".join(map(self.seen.__getitem__, parts))
             else:
-                yield (self._library(parts[0]) if start else b"") + b"".join(found)
+                found = list(map(self.seen.__getitem__, parts[1:]))
+                if parts[0][-1:].isspace() or None in found:
+                    yield self._library(text)  # tokens of a run of white space depend on what follows it
+                else:
+                    yield self._library(parts[0]) + b"".join(found)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text in turn (null: none)."""
