@@ -1,13 +1,12 @@
 """Near-duplicate documents by BagMinHash over five-word shingles with their counts.
 
-Documents with the same words are one text, whose first document stands for it. Each text
-gets a weighted minwise signature: every shingle has a Poisson process of points in time,
+Each document gets a weighted minwise signature: every shingle has a Poisson process of points in time,
 drawn from its hash, for each unit of its count. Units are grouped in shells of doubling
 size whose points carry a mark that says to which unit they belong, so a high count costs
 only a few more draws. Each signature position keeps its earliest point, and two texts agree
 at a position with the probability of their weighted Jaccard similarity.
 
-Texts whose signatures agree in a band are candidates. In each band they are held against
+Documents with the same words are one text, whose first document stands for it. Texts whose signatures agree in a band are candidates. In each band they are held against
 the group's smallest text first; then only those not yet in one component with their group
 are held against the rest of it. Every candidate pair that passes a comparison of signature
 bits is verified on the shingle counts of the texts themselves.
@@ -35,7 +34,7 @@ UNLIKE_BITS = 26  # of 128; at similarity 0.8, 13 are expected, and more than 26
 REMEMBERED = 500_000  # word hashes kept per worker process
 SHINGLES_AT_ONCE = 1 << 18
 
-SIGNATURE = "rep long, bands array<long>, bits0 long, bits1 long"
+SIGNATURE = "doc_id long, same string, bands array<long>, bits0 long, bits1 long"
 
 
 class WordHashes(dict):
@@ -56,10 +55,12 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingles(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct five-word shingles and their counts; A-Z lower-cased. Texts of one to four
-    words are one shingle, blank and null ones have none."""
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
+def words_of(text: str | None) -> list[bytes]:
+    return (text or "").encode("utf-8", "surrogatepass").lower().split()
+
+
+def shingles(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct five-word shingles and their counts. One to four words are one shingle."""
     h = np.fromiter(map(_hashes.__getitem__, words), "uint64", len(words))
     n = max(len(h) - WORDS + 1, min(len(h), 1))
     s = np.zeros(n, "uint64")
@@ -104,10 +105,10 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], positions: int = POSIT
     return out
 
 
-def sign(texts: DataFrame) -> DataFrame:
-    """Band hashes and one bit per position for texts (``rep``, ``text``) with words."""
+def sign(docs: DataFrame) -> DataFrame:
+    """A digest of the words, band hashes and one bit per position for documents with words."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def finish(names: list[int], bags: list) -> pa.RecordBatch:
+        def finish(names: list[int], same: list[str], bags: list) -> pa.RecordBatch:
             points = mixed(signatures(bags).view("uint64"))
             bands = np.zeros((len(names), BANDS), "uint64")
             for row in range(ROWS):
@@ -115,24 +116,25 @@ def sign(texts: DataFrame) -> DataFrame:
             bands = mixed(bands + np.arange(BANDS, dtype="uint64")).view("int64")
             bits = np.packbits((points & np.uint64(1)).astype(bool), axis=1).view("int64")
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(names) + 1, dtype="int32") * BANDS), pa.array(bands.ravel()))
-            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), lists, pa.array(bits[:, 0]), pa.array(bits[:, 1])],
-                                              ["rep", "bands", "bits0", "bits1"])
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(same), lists, *map(pa.array, bits.T)],
+                                              ["doc_id", "same", "bands", "bits0", "bits1"])
 
-        names, bags, held = [], [], 0
+        names, same, bags, held = [], [], [], 0
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                bag = shingles(text.as_py())
-                if len(bag[0]):
+                words = words_of(text.as_py())
+                if words:
                     names.append(name)
-                    bags.append(bag)
-                    held += len(bag[0]) + POSITIONS
+                    same.append(xxhash.xxh3_128_hexdigest(b" ".join(words)))
+                    bags.append(shingles(words))
+                    held += len(bags[-1][0]) + POSITIONS
                 if held >= SHINGLES_AT_ONCE:
-                    yield finish(names, bags)
-                    names, bags, held = [], [], 0
+                    yield finish(names, same, bags)
+                    names, same, bags, held = [], [], [], 0
         if names:
-            yield finish(names, bags)
+            yield finish(names, same, bags)
 
-    return texts.select("rep", "text").mapInArrow(build, SIGNATURE)
+    return docs.select("doc_id", "text").mapInArrow(build, SIGNATURE)
 
 
 def similarity(a: Column, b: Column) -> Column:
@@ -141,8 +143,8 @@ def similarity(a: Column, b: Column) -> Column:
     def overlap(left: pd.Series, right: pd.Series) -> pd.Series:
         last, found = (None, None), []
         for x, y in zip(left, right):
-            last = last if last[0] == y else (y, shingles(y))
-            (s, n), (t, m) = shingles(x), last[1]
+            last = last if last[0] == y else (y, shingles(words_of(y)))
+            (s, n), (t, m) = shingles(words_of(x)), last[1]
             both, i, j = np.intersect1d(s, t, assume_unique=True, return_indices=True)
             shared = np.minimum(n[i], m[j]).sum()
             found.append(shared / max(n.sum() + m.sum() - shared, 1))
@@ -153,6 +155,9 @@ def similarity(a: Column, b: Column) -> Column:
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` of texts that are similar enough."""
+    pairs = materialize(pairs, "candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    texts = materialize(texts.join(wanted, "rep", "left_semi"), "candidate-texts")
     left, right = (texts.select(F.col("rep").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return (pairs.join(left, "a").join(right, "b")
             .where(similarity(F.col("text_a"), F.col("text_b")) >= threshold).select("a", "b"))
@@ -170,20 +175,14 @@ def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     Groups are the connected components of texts whose shingles, with counts, have a
     weighted Jaccard similarity of at least ``threshold``. Documents that no other
     resembles, and those without words, are groups of one. Rows without a ``doc_id``
-    are left out; a repeated ``doc_id`` gets one row per distinct text.
+    are left out; a repeated ``doc_id`` gets one row, in the smallest group of its texts.
     """
-    words = F.regexp_replace(F.btrim(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-                                     F.lit(" \t\n\x0b\f\r")), r"[\x20\x09-\x0D]+", " ")
-    known = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text",
-                                                    F.md5(F.when(words != "", words)).alias("same"))
-    keys = materialize(known.select("doc_id", "same"), "document-keys")
-    reps = keys.where("same is not null").groupBy("same").agg(F.min("doc_id").alias("rep"))
-    members = materialize(keys.join(reps, "same", "left").select("doc_id", F.coalesce("rep", "doc_id").alias("rep")).distinct(),
-                          "document-texts")
-    texts = materialize(known.join(reps, [known.same == reps.same, known.doc_id == reps.rep], "left_semi")
-                        .select(F.col("doc_id").alias("rep"), "text").dropDuplicates(["rep"]), "distinct-texts")
-
-    signed = materialize(sign(texts), "signatures")
+    docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = materialize(sign(docs), "signatures")
+    reps = signed.groupBy("same").agg(F.min("doc_id").alias("rep"))
+    members = materialize(signed.select("doc_id", "same").join(reps, "same").select("doc_id", "rep").distinct(), "members")
+    texts = docs.withColumnRenamed("doc_id", "rep")
+    signed = signed.join(reps, "same").where("doc_id = rep").dropDuplicates(["same"])
     banded = signed.select("rep", "bits0", "bits1", F.explode("bands").alias("band"))
     crowded = banded.groupBy("band").agg(F.min(F.struct("rep", "bits0", "bits1")).alias("first"), F.count("*").alias("n")).where("n > 1")
     groups = materialize(banded.join(crowded.select("band", "first"), "band"), "band-groups")
@@ -204,8 +203,10 @@ def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
         & (~F.col("y.apart") | (F.col("x.rep") > F.col("y.rep"))) & alike("x", "y"))
     more = verified(rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), texts, threshold)
     placed = components(links.unionByName(materialize(more, "links")))
-    return members.join(placed.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "doc_id", F.coalesce("group", "rep").alias("group_id"))
+    found = members.join(placed.withColumnRenamed("node", "rep"), "rep", "left").groupBy("doc_id").agg(
+        F.min(F.coalesce("group", "rep")).alias("group_id"))
+    return docs.select("doc_id").distinct().join(found, "doc_id", "left").select(
+        "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
