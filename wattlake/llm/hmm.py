@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ STRETCH = 64  # tokens that training treats as one sequence
 SAMPLE_CHUNKS, SAMPLE_PASSES = 2, 12  # for the first estimate of the states
 PASSES = 2  # over all training documents
 
-CHUNK = ("chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens array<int>, "
+CHUNK = ("chunk long, doc_ids array<long>, held_out array<boolean>, lengths array<int>, tokens binary, "
          "words array<long>, counts array<long>")
 SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -53,7 +54,7 @@ def chunked(docs: DataFrame) -> DataFrame:
             trained = np.repeat(~np.array(held), lengths)
             counts = np.bincount(tokens[trained], minlength=len(words))
             row = {"chunk": [next_chunk], "doc_ids": [names], "held_out": [held], "lengths": [lengths],
-                   "tokens": [tokens], "words": [words], "counts": [counts]}
+                   "tokens": [zstandard.compress(tokens.tobytes())], "words": [words], "counts": [counts]}
             return pa.RecordBatch.from_arrays([pa.array(v) for v in row.values()], list(row))
 
         size = 0
@@ -154,6 +155,8 @@ def stretches(row: dict) -> np.ndarray:
 def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
     """Rows whose list columns are arrays (``doc_ids``, which may hold nulls, Arrow's own)."""
     def value(name: str, cell: pa.Scalar):
+        if name == "tokens":
+            return np.frombuffer(zstandard.decompress(cell.as_py()), "int32")
         if not isinstance(cell, pa.ListScalar) or not cell.is_valid:
             return cell.as_py()
         return cell.values if name == "doc_ids" else cell.values.to_numpy(zero_copy_only=False)
@@ -204,7 +207,10 @@ def score_documents(docs: DataFrame) -> DataFrame:
     class_size = np.ones(CLASSES)
     class_size[sizes.c] += sizes.n + sizes.v
 
-    model = Model(baum_welch(chunks.limit(SAMPLE_CHUNKS), Model.random(), SAMPLE_PASSES))
+    sample = chunks.limit(SAMPLE_CHUNKS).toArrow()
+    model = Model.random()
+    if sample.num_rows:
+        model = Model(baum_welch(docs.sparkSession.createDataFrame(sample).coalesce(1), model, SAMPLE_PASSES))
     for _ in range(PASSES):
         model = Model(baum_welch(chunks, model, 1))
 
