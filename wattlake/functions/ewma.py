@@ -7,7 +7,8 @@ recursion is written in closed form: with ``d = 1 − α``, ``z₀ = x₀`` and
 days so that ``d^(−j)`` stays finite: within chunk ``c`` at offset ``j``,
 ``yₜ = d^j·(Σ over chunk c up to j of zₖ·d^(−jₖ) + d^B·Σ over chunk c−1 of
 zₖ·d^(−jₖ))``. Terms older than one chunk weigh less than ``d^B`` and are
-dropped; with ``B = 64·h`` (at least 4096) that is below 2⁻⁶⁴.
+dropped; ``B`` lies between ``64·h``, where that is below 2⁻⁶⁴, and ``900·h``,
+where the powers stay within a double's range.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def with_ewmas(df: DataFrame, keys: list[str], day: str, specs: dict[str, tuple[
     for name, (col, h) in specs.items():
         d = 2.0 ** (-1.0 / h)
         alpha = 1.0 - d
-        block = 4096 if 64 * h <= 4096 else int(64 * h)
+        block = int(min(max(64 * h, 4096), 900 * h))
         cname = f"_c{block}"
         if cname not in chunks:
             chunks[cname] = block

@@ -104,11 +104,6 @@ def rank_copies(status: DataFrame) -> DataFrame:
     )
 
 
-def kept_files(status: DataFrame) -> DataFrame:
-    """One row per kept file: athlete, activity, path, file name."""
-    return rank_copies(status).filter("kept").select(ATHLETE, ACTIVITY, "file_path", "source_file")
-
-
 def duplicate_uploads(status: DataFrame) -> DataFrame:
     """Usable files that share athlete and stem with another usable file, and which is kept."""
     return (

@@ -27,9 +27,8 @@ from wattlake.operators import treeshap
 
 KEYS = (ATHLETE, "day")
 
-# Above this many training rows folds come from a hash of the key instead of a
-# global ranking of the hashes (which needs all rows in one task).
-EXACT_FOLD_LIMIT = 100_000
+# Fixed ranges of the hash in which rows are ranked when folds are dealt.
+FOLD_BUCKETS = 256
 
 
 @dataclass
@@ -56,7 +55,9 @@ def fill_values(df: DataFrame, features: list[str]) -> dict[str, float]:
 
 
 def fit_forest(train: DataFrame, features: list[str], target: str, params: ForestParams) -> FittedForest:
-    """Fit the regression forest on ``train``."""
+    """Fit the regression forest on ``train``; without rows it is a single leaf at 0."""
+    if train.isEmpty():
+        train = train.sparkSession.range(1).select(F.lit(0.0).alias(target), *(F.lit(0.0).alias(f) for f in features))
     fill = fill_values(train, features)
     rf = RandomForestRegressor(
         featuresCol="_features", labelCol=target, numTrees=params.trees, featureSubsetStrategy="all",
@@ -75,18 +76,18 @@ def predict(fitted: FittedForest, df: DataFrame) -> DataFrame:
 def assign_folds(rows: DataFrame, k: int, seed: int) -> DataFrame:
     """Put each row in one of ``k`` folds from a seeded hash of its key.
 
-    Up to ``EXACT_FOLD_LIMIT`` rows the hashes are ranked and dealt round
-    robin, so folds differ in size by at most one and none is empty; beyond
-    that the hash modulo ``k`` is used, which keeps the work distributed.
-    Either way the folds depend on the keys only, not on row order or
-    partitioning.
+    Hashes are ranked within fixed ranges and each range starts where the one
+    before it ends, so no task holds all rows. Folds are dealt round robin by
+    rank: they differ in size by at most one and depend on the keys only, not
+    on row order or partitioning.
     """
-    h = F.xxhash64(*KEYS, F.lit(seed))
-    n = rows.count()
-    if n <= EXACT_FOLD_LIMIT:
-        rank = F.row_number().over(Window.orderBy(h, *KEYS)) - 1
-        return rows.withColumn("fold", F.pmod(rank, F.lit(k)).cast("int"))
-    return rows.withColumn("fold", F.pmod(h, F.lit(k)).cast("int"))
+    hashed = rows.withColumn("_h", F.xxhash64(*KEYS, F.lit(seed))).withColumn("_b", F.shiftright("_h", 64 - FOLD_BUCKETS.bit_length() + 1))
+    counts = hashed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("_b", F.coalesce(before, F.lit(0)).alias("_offset"))  # FOLD_BUCKETS rows at most
+    rank = F.row_number().over(Window.partitionBy("_b").orderBy("_h", *KEYS)) - 1 + F.col("_offset")
+    return (hashed.join(F.broadcast(offsets), "_b").withColumn("fold", F.pmod(rank, F.lit(k)).cast("int"))
+            .drop("_h", "_b", "_offset"))
 
 
 def number_rows(rows: DataFrame) -> DataFrame:

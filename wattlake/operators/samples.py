@@ -15,11 +15,6 @@ ENRICHED_COLUMNS = (
 )
 
 
-def zone_edge_rejects(thresholds: DataFrame) -> DataFrame:
-    """Activities whose top zone edge (1.05 × THHR) reaches the 250 bpm ceiling."""
-    return thresholds.filter(F.col("thhr_used") * cfg.ZONE_EDGES[-1] >= cfg.ZONE_CEILING)
-
-
 def heart_rate_zone(h, thhr):
     """z1–z5 with upper edges 0.68, 0.83, 0.94, 1.05 × THHR and 250; open below, closed above."""
     e1, e2, e3, e4 = (thhr * r for r in cfg.ZONE_EDGES)

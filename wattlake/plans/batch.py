@@ -1,7 +1,10 @@
 """Batch jobs over an upload store: each takes (spark, data_dir) and returns a DataFrame.
 
 ``data_dir`` holds the raw tables ``fit_files``, ``fit_messages`` and
-``fit_records``. Every job derives its result from the whole of them.
+``fit_records``. Every job derives its result from the whole of them. The jobs
+that build a table (activities, samples, intervals, calendar, rejected files)
+store it below the shared folder, each run in a folder of its own, and return
+the stored rows.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from wattlake.operators import effort, features, fitness, ingest, interval_reports, reports, samples
 from wattlake.operators.samples import ENRICHED_COLUMNS
 from wattlake.plans.lineage import Lineage
+from wattlake.session import materialize
 
 
 def _lineage(spark: SparkSession, data_dir: str) -> Lineage:
@@ -27,7 +31,7 @@ def list_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_activity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw activity summary per kept file."""
-    return _lineage(spark, data_dir).summaries
+    return materialize(_lineage(spark, data_dir).summaries, "raw-activities")
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean activities: renamed fields, start split, km, categories, temperatures, threshold fills."""
-    return _lineage(spark, data_dir).clean
+    return materialize(_lineage(spark, data_dir).clean, "activities")
 
 
 def effective_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,12 +51,12 @@ def effective_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed per-second samples of the kept files."""
-    return _lineage(spark, data_dir).samples
+    return materialize(_lineage(spark, data_dir).samples, "samples")
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skipped file or activity with stage and reason."""
-    return _lineage(spark, data_dir).rejects
+    return materialize(_lineage(spark, data_dir).rejects, "rejected-files")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +85,12 @@ def approx_athlete_hr_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def enrich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples with imputed heart rate, zone, load points and the work flag."""
-    return _lineage(spark, data_dir).enriched.select(*ENRICHED_COLUMNS)
+    return materialize(_lineage(spark, data_dir).enriched.select(*ENRICHED_COLUMNS), "enriched-samples")
 
 
 def score_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean activities with their eTRIMP heart-rate load."""
-    return _lineage(spark, data_dir).scored
+    return materialize(_lineage(spark, data_dir).scored, "scored-activities")
 
 
 def hr_zone_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +112,7 @@ def ride_decoupling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled work and rest blocks of every power ride."""
-    return _lineage(spark, data_dir).intervals
+    return materialize(_lineage(spark, data_dir).intervals, "intervals")
 
 
 def work_rest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +162,7 @@ def ef_by_label_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_in_label_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds per athlete, day and label."""
-    return features.time_in_label_daily(Lineage.read(spark, data_dir, reuse=True).intervals)
+    return features.time_in_label_daily(_lineage(spark, data_dir).intervals)
 
 
 def daily_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,7 +172,7 @@ def daily_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_load_ewma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lagged EWMAs of daily label seconds, in long form."""
-    return features.label_load_ewma(Lineage.read(spark, data_dir, reuse=True).intervals)
+    return features.label_load_ewma(_lineage(spark, data_dir).intervals)
 
 
 # --- calendar ---------------------------------------------------------------------------
@@ -180,7 +184,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily fitness, fatigue and form calendar."""
-    return _lineage(spark, data_dir).calendar
+    return materialize(_lineage(spark, data_dir).calendar, "calendar")
 
 
 def weekly_training_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,18 +21,9 @@ from wattlake.session import materialize
 from wattlake.sources.tables import RawTables
 
 
-# Up to this many athletes a restriction is a literal IN list, which prunes
-# athlete partitions and Parquet row groups at the scan; beyond it a semi-join.
-PRUNE_LIST_LIMIT = 10_000
-
-
 def restrict(raw: RawTables, athletes: DataFrame) -> RawTables:
     """The upload store limited to some athletes."""
     ids = athletes.select(ATHLETE).distinct()
-    few = ids.limit(PRUNE_LIST_LIMIT + 1).collect()
-    if len(few) <= PRUNE_LIST_LIMIT:
-        keep = F.col(ATHLETE).isin([r[0] for r in few])
-        return RawTables(raw.files.filter(keep), raw.messages.filter(keep), raw.records.filter(keep))
     return RawTables(
         files=raw.files.join(ids, ATHLETE, "left_semi"),
         messages=raw.messages.join(ids, ATHLETE, "left_semi"),
@@ -51,9 +42,13 @@ def files_before(raw: RawTables, files: DataFrame) -> RawTables:
 
 
 def write_by_athlete(df: DataFrame, path: str, full: bool = False) -> None:
-    """Write rows partitioned by athlete; unless ``full``, replace only the athletes present."""
+    """Write rows partitioned by athlete; unless ``full``, replace only the athletes present.
+
+    Rows are gathered by athlete first, small athletes together and large ones split,
+    so that tasks do not each write a file for every athlete.
+    """
     mode = "static" if full else "dynamic"
-    (df.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    (df.hint("rebalance", F.col(ATHLETE)).write.mode("overwrite").option("partitionOverwriteMode", mode)
      .partitionBy(ATHLETE).parquet(path))
 
 
@@ -115,5 +110,5 @@ def merge_calendar(spark: SparkSession, path: str, raw: RawTables, new_files: Da
     keep = stored.join(first, ATHLETE).filter(F.col("day") < F.col("_from")).select(*CALENDAR_COLUMNS)
     redo = fresh.join(first, ATHLETE).filter(F.col("day") >= F.col("_from")).select(*CALENDAR_COLUMNS)
     merged = materialize(keep.unionByName(redo), "calendar-merge")
-    write_by_athlete(merged.sortWithinPartitions(ATHLETE, "day"), path)
+    write_by_athlete(merged, path)
     return first

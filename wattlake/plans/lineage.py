@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.operators import activities, effort, features, fitness, ingest, reports, samples
@@ -20,8 +19,8 @@ from wattlake.sources.tables import RawTables, read_raw
 class Lineage:
     """Derived tables of one store.
 
-    With ``reuse=True`` the tables that several later steps read (scored
-    activities, intervals) are written once below the shared folder and read
+    With ``reuse=True`` the tables that several later steps read (enriched
+    samples, scored activities, intervals) are written once below the shared folder and read
     back, instead of being recomputed from the raw records by each step.
     """
 
@@ -70,10 +69,7 @@ class Lineage:
 
     @cached_property
     def enriched(self) -> DataFrame:
-        df = samples.enrich(self.samples, self.thresholds)
-        # Stored steps read the enriched samples more than once (scores, intervals):
-        # keep them in executor memory, spilling to disk, rather than recompute.
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.reuse else df
+        return self._shared(samples.enrich(self.samples, self.thresholds), "enriched-samples")
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -91,10 +87,5 @@ class Lineage:
     def rejects(self) -> DataFrame:
         return reports.rejected_files(self.status, self.ranked, self.kept, self.samples, self.thresholds)
 
-    def release(self) -> None:
-        """Drop cached intermediates, so a later job over changed input recomputes them."""
-        if "enriched" in self.__dict__:
-            self.__dict__["enriched"].unpersist()
-
     def features(self, labels: list[str] | None = None) -> DataFrame:
         return features.build_features(self.calendar, self.intervals, labels)

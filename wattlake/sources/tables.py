@@ -48,16 +48,6 @@ def read_raw(spark: SparkSession, data_dir: str) -> RawTables:
     )
 
 
-def save_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (),
-               sort_by: tuple[str, ...] = ()) -> None:
-    """Replace a stored table whole."""
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
 def export_csv(df: DataFrame, path: str) -> None:
     """CSV with a header row and ';' as separator, for spreadsheet and dashboard tools."""
     df.write.mode("overwrite").option("header", True).option("sep", ";").csv(path)
