@@ -6,10 +6,13 @@ size whose points carry a mark that says to which unit they belong, so a high co
 only a few more draws. Each signature position keeps its earliest point, and two texts agree
 at a position with the probability of their weighted Jaccard similarity.
 
-Documents with the same words are one text, whose first document stands for it. Texts whose signatures agree in a band are candidates. In each band they are held against
-the group's smallest text first; then only those not yet in one component with their group
-are held against the rest of it. Every candidate pair that passes a comparison of signature
-bits is verified on the shingle counts of the texts themselves.
+Documents with the same words are one text, whose first document stands for it. Texts whose
+signatures agree in a band are candidates. In each band they are held against the group's
+most central text first: the one that meets most others over all its bands. Only those that
+this leaves outside the component of their group's centre are held against the rest of it,
+and only where the shingles that they have in common with any other such text could suffice.
+Every candidate pair that passes a comparison of signatures is verified on the shingle
+counts of the texts themselves.
 """
 
 from __future__ import annotations
@@ -30,11 +33,12 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # finds a pair at the threshold with probability 0.99995
 POSITIONS = 128
-UNLIKE_BITS = 26  # of 128; at similarity 0.8, 13 are expected, and more than 26 one time in 10,000
+UNLIKE = 42  # positions; at similarity 0.8, 24 are expected, and more than 42 one time in 10,000
+NIBBLES = 0x1111111111111111  # the lowest of every four bits
 REMEMBERED = 500_000  # word hashes kept per worker process
 SHINGLES_AT_ONCE = 1 << 18
 
-SIGNATURE = "doc_id long, same string, bands array<long>, bits0 long, bits1 long"
+SIGNATURE = "doc_id long, same string, size long, bands array<long>, marks array<long>"
 
 
 class WordHashes(dict):
@@ -105,8 +109,18 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], positions: int = POSIT
     return out
 
 
+def lists(rows: np.ndarray) -> pa.ListArray:
+    """An Arrow list for each row of a matrix."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype="int32") * rows.shape[1]), pa.array(rows.ravel()))
+
+
+def digest(words: list[bytes]) -> str:
+    return xxhash.xxh3_128_hexdigest(b" ".join(words))
+
+
 def sign(docs: DataFrame) -> DataFrame:
-    """A digest of the words, band hashes and one bit per position for documents with words."""
+    """A digest of the words, the number of shingles, band hashes and four bits per position
+    (``marks``) for documents with words."""
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def finish(names: list[int], same: list[str], bags: list) -> pa.RecordBatch:
             points = mixed(signatures(bags).view("uint64"))
@@ -114,10 +128,11 @@ def sign(docs: DataFrame) -> DataFrame:
             for row in range(ROWS):
                 bands = mixed(bands + points[:, row * BANDS:(row + 1) * BANDS] + np.uint64(row + 1))
             bands = mixed(bands + np.arange(BANDS, dtype="uint64")).view("int64")
-            bits = np.packbits((points & np.uint64(1)).astype(bool), axis=1).view("int64")
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(names) + 1, dtype="int32") * BANDS), pa.array(bands.ravel()))
-            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(same), lists, *map(pa.array, bits.T)],
-                                              ["doc_id", "same", "bands", "bits0", "bits1"])
+            nibbles = (points & np.uint64(15)).astype("uint8")
+            marks = (nibbles[:, ::2] << 4 | nibbles[:, 1::2]).view("int64")
+            sizes = pa.array([int(count.sum()) for _, count in bags], pa.int64())
+            return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(same), sizes, lists(bands), lists(marks)],
+                                              ["doc_id", "same", "size", "bands", "marks"])
 
         names, same, bags, held = [], [], [], 0
         for batch in batches:
@@ -125,7 +140,7 @@ def sign(docs: DataFrame) -> DataFrame:
                 words = words_of(text.as_py())
                 if words:
                     names.append(name)
-                    same.append(xxhash.xxh3_128_hexdigest(b" ".join(words)))
+                    same.append(digest(words))
                     bags.append(shingles(words))
                     held += len(bags[-1][0]) + POSITIONS
                 if held >= SHINGLES_AT_ONCE:
@@ -153,20 +168,40 @@ def similarity(a: Column, b: Column) -> Column:
     return overlap(a, b)
 
 
+def alike(a: str, b: str) -> Column:
+    """Whether the signatures leave the similarity in reach."""
+    def unlike(i: int) -> Column:
+        x = F.col(f"{a}.marks")[i].bitwiseXOR(F.col(f"{b}.marks")[i])
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(NIBBLES)))
+
+    return sum(map(unlike, range(POSITIONS // 16))) <= UNLIKE
+
+
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` of texts that are similar enough."""
     pairs = materialize(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    wanted = pairs.select(F.col("a").alias("rep")).distinct().union(pairs.select("b").distinct())
     texts = materialize(texts.join(wanted, "rep", "left_semi"), "candidate-texts")
     left, right = (texts.select(F.col("rep").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return (pairs.join(left, "a").join(right, "b")
             .where(similarity(F.col("text_a"), F.col("text_b")) >= threshold).select("a", "b"))
 
 
-def alike(a: str, b: str) -> Column:
-    """Whether the signature bits leave the similarity in reach."""
-    unlike = sum(F.bit_count(F.col(f"{a}.bits{i}").bitwiseXOR(F.col(f"{b}.bits{i}"))) for i in (0, 1))
-    return unlike <= UNLIKE_BITS
+def unshared(texts: DataFrame) -> DataFrame:
+    """How many shingles of each text (``same``) stand in no other of the given texts."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                words = words_of(text.as_py())
+                found, counts = shingles(words)
+                yield pa.RecordBatch.from_arrays([pa.array([digest(words)]), lists(found.view("int64")[None]), lists(counts[None])],
+                                                 ["same", "shingles", "counts"])
+
+    return (texts.select("text").mapInArrow(build, "same string, shingles array<long>, counts array<long>")
+            .select(F.xxhash64("same").alias("key"), F.explode(F.arrays_zip("shingles", "counts")).alias("s"))
+            .groupBy("s.shingles").agg(F.count("*").alias("texts"), F.min("key").alias("key"), F.min("s.counts").alias("n"))
+            .where("texts = 1").groupBy("key").agg(F.sum("n").alias("unshared")))
 
 
 def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
@@ -182,25 +217,38 @@ def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     reps = signed.groupBy("same").agg(F.min("doc_id").alias("rep"))
     members = materialize(signed.select("doc_id", "same").join(reps, "same").select("doc_id", "rep").distinct(), "members")
     texts = docs.withColumnRenamed("doc_id", "rep")
-    signed = signed.join(reps, "same").where("doc_id = rep").dropDuplicates(["same"])
-    banded = signed.select("rep", "bits0", "bits1", F.explode("bands").alias("band"))
-    crowded = banded.groupBy("band").agg(F.min(F.struct("rep", "bits0", "bits1")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    groups = materialize(banded.join(crowded.select("band", "first"), "band"), "band-groups")
-    near = groups.where("rep != first.rep").alias("x").where(
-        sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"first.bits{i}"))) for i in (0, 1)) <= UNLIKE_BITS)
-    links = materialize(verified(near.select(F.col("rep").alias("a"), F.col("first.rep").alias("b")).distinct(), texts, threshold), "links")
-
-    # in each band group, those that are not in one component with its first text
+    signed = signed.join(reps, "same").where("doc_id = rep").dropDuplicates(["same"]).drop("doc_id")
+    banded = signed.select("rep", F.explode("bands").alias("band"))
+    crowded = materialize(banded.join(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"), "band-groups")
+    central = crowded.groupBy("rep").agg(F.sum("n").alias("met"))
+    centres = crowded.join(central, "rep").groupBy("band").agg(F.max(F.struct("met", -F.col("rep"))).alias("c")).select(
+        "band", (-F.col("c.col2")).alias("centre"))
+    groups = materialize(crowded.select("band", "rep").join(centres, "band"), "band-centres")
+    marks = materialize(signed.join(crowded.select("rep").distinct(), "rep", "left_semi"), "candidate-signatures")
+    near = groups.where("rep != centre").select(F.col("rep").alias("a"), F.col("centre").alias("b")).distinct()
+    near = near.join(marks.alias("x"), F.col("a") == F.col("x.rep")).join(marks.alias("y"), F.col("b") == F.col("y.rep"))
+    links = materialize(verified(near.where(alike("x", "y")).select("a", "b").distinct(), texts, threshold), "links")
+
+    # in each band group, those that are not in one component with its centre
     placed = components(links)
-    group = groups.join(placed.withColumnRenamed("node", "rep"), "rep", "left").select(
-        "band", "rep", "bits0", "bits1", F.col("first.rep").alias("first"), F.coalesce("group", "rep").alias("group"))
-    first = placed.select(F.col("node").alias("first"), F.col("group").alias("first_group"))
-    group = materialize(group.join(first, "first", "left")
-                        .withColumn("apart", F.col("group") != F.coalesce("first_group", "first")), "band-members")
-    apart = group.where("apart").alias("x")
-    rest = apart.join(group.alias("y"), "band").where(
-        (F.col("x.group") != F.col("y.group")) & (F.col("y.rep") != F.col("x.first"))
-        & (~F.col("y.apart") | (F.col("x.rep") > F.col("y.rep"))) & alike("x", "y"))
+    groups = groups.join(placed.withColumnRenamed("node", "rep"), "rep", "left").withColumn("group", F.coalesce("group", "rep"))
+    centre = placed.select(F.col("node").alias("centre"), F.col("group").alias("centre_group"))
+    groups = materialize(groups.join(centre, "centre", "left")
+                         .withColumn("apart", F.col("group") != F.coalesce("centre_group", "centre")), "band-members")
+    open_bands = groups.where("apart and rep != centre").select("band").distinct()
+    groups = materialize(groups.join(open_bands, "band", "left_semi"), "open-band-members")
+    alone = unshared(texts.join(groups.select("rep").distinct(), "rep", "left_semi"))
+    # a text shares at most the shingles that others have too
+    able = (marks.withColumn("key", F.xxhash64("same")).join(alone, "key", "left")
+            .withColumn("shared", F.col("size") - F.coalesce("unshared", F.lit(0)))
+            .where(F.col("shared") >= threshold * F.col("size")).select("rep", "size", "shared", "bands", "marks"))
+    groups = materialize(groups.join(able, "rep"), "open-texts")
+    most = F.least("x.shared", "y.shared")
+    rest = groups.where("apart").alias("x").join(groups.alias("y"), "band").where(
+        (F.col("x.group") != F.col("y.group")) & (F.col("y.rep") != F.col("x.centre"))
+        & (~F.col("y.apart") | (F.col("x.rep") > F.col("y.rep")))
+        & (most >= threshold * (F.col("x.size") + F.col("y.size") - most)) & alike("x", "y")
+        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")))  # once per pair
     more = verified(rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), texts, threshold)
     placed = components(links.unionByName(materialize(more, "links")))
     found = members.join(placed.withColumnRenamed("node", "rep"), "rep", "left").groupBy("doc_id").agg(
