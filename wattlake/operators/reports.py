@@ -29,14 +29,19 @@ def rejected_files(status: DataFrame, ranked: DataFrame, kept: DataFrame, sample
     decode = _reject(status.filter(~F.col("usable")), "ingest", "decode_error", error=True)
     dup = _reject(ranked.filter(~F.col("kept")), "ingest", "duplicate_key")
     per_ride = samples.groupBy(*RIDE_KEYS).agg(F.count("power").alias("_np"))
-    no_samples = _reject(kept.join(per_ride, list(RIDE_KEYS), "left_anti"), "samples", "no_samples")
-    power = thresholds.filter(F.col("route") == "power").select(*RIDE_KEYS)
-    no_power = _reject(
-        kept.join(per_ride.filter(F.col("_np") == 0), list(RIDE_KEYS)).join(power, list(RIDE_KEYS), "left_semi"),
-        "samples", "no_power")
-    edges = thresholds.filter(F.col("thhr_used") * cfg.ZONE_EDGES[-1] >= cfg.ZONE_CEILING).select(*RIDE_KEYS)
-    zone = _reject(kept.join(edges, list(RIDE_KEYS), "left_semi"), "scoring", "zone_edges")
-    return decode.unionByName(dup).unionByName(no_samples).unionByName(no_power).unionByName(zone)
+    limits = thresholds.select(*RIDE_KEYS, "route", "thhr_used")
+
+    def found(when, stage: str, reason: str):
+        return F.when(when, F.struct(F.lit(stage).alias("stage"), F.lit(reason).alias("reason")))
+
+    skipped = (kept.select("file_path", *RIDE_KEYS)
+               .join(per_ride, list(RIDE_KEYS), "left").join(limits, list(RIDE_KEYS), "left")
+               .withColumn("_r", F.explode(F.array_compact(F.array(
+                   found(F.col("_np").isNull(), "samples", "no_samples"),
+                   found((F.col("_np") == 0) & (F.col("route") == "power"), "samples", "no_power"),
+                   found(F.col("thhr_used") * cfg.ZONE_EDGES[-1] >= cfg.ZONE_CEILING, "scoring", "zone_edges")))))
+               .select("file_path", ATHLETE, ACTIVITY, "_r.stage", "_r.reason", F.lit(None).cast("string").alias("error")))
+    return decode.unionByName(dup).unionByName(skipped)
 
 
 def run_summary(thresholds: DataFrame, enriched: DataFrame, rejects: DataFrame) -> DataFrame:
