@@ -29,6 +29,8 @@ KEYS = (ATHLETE, "day")
 
 # Fixed ranges of the hash in which rows are ranked when folds are dealt.
 FOLD_BUCKETS = 256
+# Ranges of a feature's values that are ranked apart.
+RANK_RANGES = 256
 
 
 @dataclass
@@ -170,13 +172,20 @@ def top_features(importance: DataFrame, k: int) -> list[str]:
 def _average_ranks(long: DataFrame) -> DataFrame:
     """Average rank of ``value`` within each ``feature`` (ties share their mean rank).
 
-    Distinct values are ranked with their counts, so a window sees one row per
-    distinct value of a feature rather than every row.
+    Distinct values are ranked with their counts. Each feature is cut into ranges of about
+    equal size, ranked apart; a range's offset is the number of rows in the ranges before it.
+    Any cuts give the same ranks.
     """
-    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("feature").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    ranked = ranked.withColumn("rank", F.col("_before") + (F.col("_c") + 1) / 2.0)
+    cuts = long.groupBy("feature").agg(
+        F.percentile_approx("value", [i / RANK_RANGES for i in range(1, RANK_RANGES)], F.lit(10_000)).alias("_cuts"))
+    counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c")).join(cuts, "feature").withColumn(
+        "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))).drop("_cuts")
+    earlier = Window.partitionBy("feature").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.groupBy("feature", "_range").agg(F.sum("_c").alias("_n")).select(
+        "feature", "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    smaller = Window.partitionBy("feature", "_range").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.withColumn("_before", F.coalesce(F.sum("_c").over(smaller), F.lit(0))).join(offsets, ["feature", "_range"])
+    ranked = ranked.withColumn("rank", F.col("_offset") + F.col("_before") + (F.col("_c") + 1) / 2.0)
     return long.join(ranked.select("feature", "value", "rank"), ["feature", "value"])
 
 
