@@ -43,6 +43,30 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_links_beside_the_centre_of_a_large_group_are_found(spark):
+    rng = random.Random(5)
+    word = [f"w{i}" for i in range(3000)]
+
+    def edited(text, places):
+        return [rng.choice(word) if i in places else w for i, w in enumerate(text)]
+
+    base = [rng.choice(word) for _ in range(200)]
+    texts = [edited(base, rng.sample(range(200), 3)) for _ in range(40)]
+    for _ in range(15):  # pairs too far from the base, each close to its partner
+        far = edited(base, rng.sample(range(200), 8))
+        texts += [far, edited(far, rng.sample(range(200), 2))]
+    chain = base
+    for _ in range(8):  # each close to the one before only
+        chain = edited(chain, rng.sample(range(200), 3))
+        texts.append(chain)
+    rng.shuffle(texts)
+    texts = [" ".join(t) for t in texts]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    want = brute_groups(texts)
+    assert len(set(want)) > 5
+    assert dict(found.collect()) == dict(enumerate(want))
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(2)
     items = rng.integers(0, 2**63, 60).astype("uint64")
