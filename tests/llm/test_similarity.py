@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from wattlake.llm import near_duplicates, vectors
@@ -77,6 +78,23 @@ def test_signatures_estimate_weighted_similarity():
     assert abs((signed[0] == signed[1]).mean() - true) < 0.03
 
 
+def test_vector_search_is_exact_when_edges_vary_between_runs(spark, monkeypatch):
+    @F.pandas_udf("array<double>")
+    def some_edges(distance: pd.Series) -> list:
+        return sorted(np.random.default_rng().choice(distance, vectors.ANNULI - 1).tolist())
+
+    monkeypatch.setattr(vectors.F, "percentile_approx", lambda column, *_: some_edges(column))
+    monkeypatch.setattr(vectors, "PIVOT_ROWS", 100)
+    data = np.random.default_rng(6).integers(-500, 500, (400, 3))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, v array<long>")
+    queries = rows.where("vec_id % 4 = 0").select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in vectors.PivotIndex(rows).search(queries, 5).collect()}
+    scores = data @ data.T
+    for q in range(0, 400, 4):
+        best = sorted((-int(s), i) for i, s in enumerate(scores[q]) if i != q)[:5]
+        assert [found[q, n + 1] for n in range(5)] == [(i, -s) for s, i in best]
+
+
 def test_vector_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PIVOT_ROWS", 40)
     rng = np.random.default_rng(4)

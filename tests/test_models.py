@@ -90,6 +90,16 @@ def test_spearman_screen(spark, rows):
     assert pd.isna(got.loc["flat", "spearman_r"])
 
 
+def test_ranks_hold_when_approximate_cuts_vary_between_runs(spark, monkeypatch):
+    @F.pandas_udf("array<double>")
+    def some_cuts(value: pd.Series) -> list:
+        return sorted(np.random.default_rng().choice(value, 5).tolist())
+
+    monkeypatch.setattr(ml.F, "percentile_approx", lambda column, *_: some_cuts(column))
+    long = spark.range(200).select(F.lit("x").alias("feature"), (F.col("id") * 37 % 200).cast("double").alias("value"))
+    assert all(r["rank"] == r.value + 1 for r in ml._average_ranks(long).collect())
+
+
 def test_linear_surrogate_matches_least_squares(spark, rows):
     got = ml.linear_surrogate(rows, ["signal", "temp"], "y").toPandas().set_index("term").coefficient
     pdf = rows.toPandas().dropna(subset=["signal", "temp", "y"])

@@ -99,8 +99,9 @@ class PivotIndex:
         keyed = vectors.mapInArrow(key, "vec_id long, v array<long>, pivot long, distance double") if size.n else \
             vectors.select("*", F.lit(0).cast("long").alias("pivot"), F.lit(0.0).alias("distance"))
         keyed = materialize(keyed, "pivot-distances")
-        edges = keyed.groupBy("pivot").agg(F.percentile_approx(
-            "distance", [i / ANNULI for i in range(1, ANNULI)], 1000).alias("edges"))
+        # stored, as approximate edges may differ each time they are computed
+        edges = materialize(keyed.groupBy("pivot").agg(F.percentile_approx(
+            "distance", [i / ANNULI for i in range(1, ANNULI)], 1000).alias("edges")), "annulus-edges")
         ring = F.size(F.filter("edges", lambda e: e < F.col("distance")))
         self.rows = keyed.join(F.broadcast(edges), "pivot").select(
             "vec_id", "v", "distance", (F.col("pivot") * ANNULI + ring).alias("cell"))

@@ -24,6 +24,7 @@ from wattlake.config import ATHLETE, ForestParams
 from wattlake.functions.columns import significance_stars
 from wattlake.functions.stats import correlation_p
 from wattlake.operators import treeshap
+from wattlake.session import materialize
 
 KEYS = (ATHLETE, "day")
 
@@ -174,10 +175,11 @@ def _average_ranks(long: DataFrame) -> DataFrame:
 
     Distinct values are ranked with their counts. Each feature is cut into ranges of about
     equal size, ranked apart; a range's offset is the number of rows in the ranges before it.
-    Any cuts give the same ranks.
+    Any cuts give the same ranks, so long as all steps use the same ones: they are stored, as
+    approximate cuts may differ each time they are computed.
     """
-    cuts = long.groupBy("feature").agg(
-        F.percentile_approx("value", [i / RANK_RANGES for i in range(1, RANK_RANGES)], F.lit(10_000)).alias("_cuts"))
+    cuts = materialize(long.groupBy("feature").agg(
+        F.percentile_approx("value", [i / RANK_RANGES for i in range(1, RANK_RANGES)], F.lit(10_000)).alias("_cuts")), "rank-cuts")
     counts = long.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("_c")).join(cuts, "feature").withColumn(
         "_range", F.size(F.filter("_cuts", lambda cut: cut < F.col("value")))).drop("_cuts")
     earlier = Window.partitionBy("feature").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
