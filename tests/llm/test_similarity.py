@@ -112,3 +112,14 @@ def test_vector_search_is_exact(spark, monkeypatch):
         best = sorted((-int(v @ whole[q]), i) for i, v in whole.items() if i != q)[:5]
         assert found.pop(q) == {n + 1: (i, -s) for n, (s, i) in enumerate(best)}
     assert not found
+
+
+def test_bounds_hold_beside_a_very_long_vector(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PIVOT_ROWS", 40)
+    data = np.random.default_rng(8).integers(-300, 300, (400, 1))
+    data[0] = 256_000_000
+    index = vectors.PivotIndex(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, v array<long>"))
+    bounds = index.bounds(data.astype("double"))
+    at = {cell: i for i, cell in enumerate(index.cells.cell)}
+    for r in index.rows.collect():
+        assert (bounds[:, at[r.cell]] >= data @ np.array(r.v)).all()

@@ -127,8 +127,15 @@ class PivotIndex:
         """Upper bound on each query's inner products with the vectors of each annulus."""
         lifted = np.hstack([q, np.zeros((len(q), 1))])
         to_pivot = self.distances(lifted)[:, self.cells.cell.to_numpy() // ANNULI]
-        nearest = np.maximum(0, np.maximum(to_pivot - self.cells.high.to_numpy(), self.cells.low.to_numpy() - to_pivot))
-        return ((q * q).sum(1)[:, None] + self.norm - nearest**2) / 2 + 1  # 1: more than any rounding
+        low, high = self.cells.low.to_numpy(), self.cells.high.to_numpy()
+        squares = (q * q).sum(1)[:, None] + self.norm
+        error = 4 * (self.width + 4) * np.finfo("double").eps * squares  # more than any rounding of a squared distance
+
+        def slack(distance: np.ndarray) -> np.ndarray:
+            return error / np.maximum(distance, np.sqrt(error / 2))
+
+        nearest = np.maximum(to_pivot - high - slack(high), low - to_pivot - slack(low)) - slack(to_pivot)
+        return (squares - np.maximum(0, nearest)**2) / 2 + error
 
     def compare(self, visits: DataFrame, chunks: int, k: int) -> DataFrame:
         """Best k per query and block over visits (``query_id``, ``q``, ``cell``)."""
