@@ -68,6 +68,18 @@ def test_packing_places_every_token_once(spark, docs):
     assert packing.pack(tokens.limit(0)).count() == 0
 
 
+def test_related_texts_stored_apart_share_windows(spark):
+    rng = np.random.default_rng(9)
+    topics = 16
+    rows = [(i, (i % topics * 50 + rng.integers(0, 50, 40)).astype("<u4").tobytes()) for i in range(1600)]
+    tokens = materialize(spark.createDataFrame(rows, "doc_id long, ids binary").coalesce(1), "t")
+    windows = {}
+    for p in packing.pack(tokens, window=400, shard_tokens=1600).collect():
+        windows.setdefault(p.sequence_id, Counter())[p.doc_id % topics] += p.length
+    alike = sum(max(w.values()) for w in windows.values()) / (1600 * 40)
+    assert alike > 0.8  # by table order, 40 documents of 16 topics share a shard
+
+
 def test_rules_match_counts_made_in_python(docs):
     for r in rules.judge(docs).collect():
         text = TEXTS[r.doc_id] or ""

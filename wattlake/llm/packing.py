@@ -1,10 +1,11 @@
 """Lexical retrieval packing: fills training windows with documents that resemble each other.
 
-Each shard of documents gets an inverted index with BM25 weights. A seed document
-opens a window; its most telling tokens look up the unused documents that score
-highest, and these fill the window in order. The last one is cut, and its rest
-stays in the shard as an unused document. Token frequencies for the weights come
-from all documents.
+Documents are dealt to shards by likeness: a tree, grown on a sample, parts them again and
+again at the median of the direction in which their weighted tokens differ most, so related
+texts meet in a shard wherever the table holds them. Each shard gets an inverted index with
+BM25 weights. A seed document opens a window; its tokens look up the unused documents that
+score highest, and these fill the window in order. The last one is cut, and its rest stays
+in the shard as an unused document. Token frequencies for the weights come from all documents.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import functions as F
 
 WINDOW = 4096
 SHARD_TOKENS = 1_000_000  # tokens of the documents indexed together
-QUERY_TERMS = 16  # of a seed, by BM25 weight
 K1, B = 1.2, 0.75
+SKETCH = 32  # numbers that stand for a document's weighted tokens in the tree
+SAMPLE_ROWS = 131_072  # documents that the tree is grown on
+LEAF_ROWS = 8  # documents of the sample per leaf, at least
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -64,6 +67,92 @@ def token_document_counts(tokens: DataFrame) -> pd.DataFrame:
             .groupBy("token").agg(F.sum("documents").alias("documents")).toPandas())
 
 
+def bm25(idf: np.ndarray, term: np.ndarray, n: np.ndarray, length: np.ndarray, mean_length: float) -> np.ndarray:
+    return idf[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean_length))
+
+
+class Likeness:
+    """Random projections of weighted tokens, and a tree whose leaves hold documents alike."""
+
+    def __init__(self, idf: np.ndarray, mean_length: float):
+        self.idf, self.mean_length = idf, mean_length
+        self.directions, self.cuts = np.zeros((0, SKETCH), "float32"), np.zeros(0)
+
+    def describe(self, names: np.ndarray, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Sketch of unit length and heaviest token of every document; none may be empty.
+
+        A trace of the document's name lets the tree part exact copies evenly, too.
+        """
+        signs = np.random.default_rng(1).standard_normal((len(self.idf), SKETCH), "float32")
+        sketch, telling = np.empty((len(names), SKETCH), "float32"), np.empty(len(names), "int64")
+        first = 0
+        while first < len(names):
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SHARD_TOKENS // 8)) - 1)
+            own = bounds[first:last + 1] - bounds[first]
+            doc, term, n = terms_of(ids[bounds[first]:bounds[last]], own)
+            weight = bm25(self.idf, term, n, np.diff(own)[doc], self.mean_length).astype("float32")
+            starts = np.searchsorted(doc, np.arange(last - first))
+            sketch[first:last] = np.add.reduceat(signs[term] * weight[:, None], starts)
+            heaviest = np.flatnonzero(weight == np.maximum.reduceat(weight, starts)[doc])
+            telling[first:last] = term[heaviest[np.searchsorted(doc[heaviest], np.arange(last - first))]]
+            first = last
+        sketch /= np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1e-9)
+        factors = np.random.default_rng(2).integers(1, 2**63, SKETCH, "uint64") | np.uint64(1)
+        trace = (names.astype("uint64")[:, None] + np.uint64(1)) * factors >> np.uint64(40)
+        return sketch + trace.astype("float32") * np.float32(1e-5 / 2**24), telling
+
+    def grow(self, sample: np.ndarray, leaves: float) -> None:
+        """Parts the sample at medians until there are about so many leaves."""
+        depth = max(0, int(np.ceil(np.log2(max(1.0, min(leaves, len(sample) / LEAF_ROWS))))))
+        self.directions, self.cuts = np.zeros((2**depth - 1, SKETCH), "float32"), np.zeros(2**depth - 1)
+        parts = [sample]
+        for node in range(2**depth - 1):
+            part = parts[node]
+            if len(part):
+                centred = part.astype("float64") - part.mean(0, dtype="float64")
+                self.directions[node] = np.linalg.eigh(centred.T @ centred)[1][:, -1]
+                along = part @ self.directions[node]
+                self.cuts[node] = np.median(along)
+                parts += [part[along <= self.cuts[node]], part[along > self.cuts[node]]]
+            else:
+                parts += [part, part]
+            parts[node] = None
+
+    def leaf(self, sketch: np.ndarray) -> np.ndarray:
+        node = np.zeros(len(sketch), "int64")
+        for _ in range((len(self.cuts) + 1).bit_length() - 1):
+            node = 2 * node + 1 + (np.einsum("ij,ij->i", sketch, self.directions[node]) > self.cuts[node])
+        return node
+
+
+def by_likeness(tokens: DataFrame, likeness: Likeness, shards: float) -> DataFrame:
+    """``leaf``, ``doc_id`` and ``ids``, with the documents of a leaf in one partition and in a row.
+
+    In leaves of several shards, which very large tables have, documents with the same
+    heaviest token follow each other.
+    """
+    def described(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        return likeness.describe(batch.column(0).fill_null(-1).to_numpy(), *flat(batch.column(1)))
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = [row.tobytes() for row in described(batch)[0]]
+            yield pa.RecordBatch.from_arrays([pa.array(packed, pa.binary())], ["sketch"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches, telling = described(batch)
+            yield pa.RecordBatch.from_arrays([pa.array(likeness.leaf(sketches)), pa.array(telling), *batch.columns],
+                                             ["leaf", "telling", "doc_id", "ids"])
+
+    rows = tokens.count()
+    sample = tokens if rows <= SAMPLE_ROWS else tokens.sample(SAMPLE_ROWS / rows, seed=3)
+    found = sample.mapInArrow(sketch, "sketch binary").toArrow()["sketch"].to_pylist()
+    likeness.grow(np.frombuffer(b"".join(found), "float32").reshape(-1, SKETCH), 1.5 * shards)
+    return (tokens.mapInArrow(deal, "leaf long, telling long, doc_id long, ids binary").repartition("leaf")
+            .sortWithinPartitions("leaf", "telling", "doc_id").select("leaf", "doc_id", "ids"))
+
+
 class Shard:
     """Documents indexed together, each with a start from which it is unused."""
 
@@ -71,9 +160,9 @@ class Shard:
         self.ids, self.bounds = ids, bounds
         lengths = np.diff(bounds)
         doc, term, n = terms_of(ids, bounds)
-        weight = idf[term] * n * (K1 + 1) / (n + K1 * (1 - B + B * lengths[doc] / mean_length))
+        weight = bm25(idf, term, n, lengths[doc], mean_length)
         self.by_doc = np.searchsorted(doc, np.arange(len(lengths) + 1))
-        self.term, self.weight = term, weight
+        self.term = term
         order = np.argsort(term, kind="stable")
         self.posting_doc, self.posting_weight = doc[order], weight[order]
         self.posting_at = np.searchsorted(term[order], np.arange(len(idf) + 1))
@@ -82,10 +171,8 @@ class Shard:
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents by falling score against the seed, then in row order."""
-        own = slice(self.by_doc[seed], self.by_doc[seed + 1])
-        terms = self.term[own][np.argsort(-self.weight[own], kind="stable")[:QUERY_TERMS]]
         scores = np.zeros(len(self.left))
-        for t in terms:
+        for t in self.term[self.by_doc[seed]:self.by_doc[seed + 1]].tolist():
             at = slice(self.posting_at[t], self.posting_at[t + 1])
             scores[self.posting_doc[at]] += self.posting_weight[at]
         scores[self.left == 0] = -1
@@ -145,11 +232,11 @@ def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKE
     """Cuts tokenised documents into pieces and lays them out in sequences of ``window`` tokens.
 
     ``tokens`` has ``doc_id`` and ``ids`` (packed, as in the result) and should be a stored table, as
-    it is read twice. Every id comes to lie in exactly one piece; documents without ids
+    it is read several times. Every id comes to lie in exactly one piece; documents without ids
     (null or empty) have none. Sequences are full, except for the end of each shard,
     which is laid out in powers of two and so needs no padding either. Rows with a
-    repeated or null ``doc_id`` are packed as documents of their own. Shards follow the
-    table's partitions and stay below ``shard_tokens`` plus one document.
+    repeated or null ``doc_id`` are packed as documents of their own. Shards hold documents
+    alike, not neighbours in the table, and stay below ``shard_tokens`` plus one document.
     """
     size = tokens.agg(F.count("ids").alias("n"), F.sum(F.octet_length("ids") / 4).alias("tokens")).first()
     if not size.n:
@@ -186,18 +273,25 @@ def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKE
                 [names.take(pa.array(doc)), *map(pa.array, (start, length, whole, sequence, offset)), packed],
                 ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
 
-        docs, parts, held = [], [], 0
+        docs, parts, held, leaf = [], [], 0, None
         for batch in batches:
-            ids, bounds = flat(batch.column(1))
+            leaves = batch.column(0).to_numpy()
+            ids, bounds = flat(batch.column(2))
             first = 0
             for i in range(batch.num_rows):
+                if leaves[i] != leaf and parts:
+                    yield from shard([*docs, batch.column(1)[first:i]], parts)
+                    docs, parts, held, first = [], [], 0, i
+                leaf = leaves[i]
                 parts.append(ids[bounds[i]:bounds[i + 1]].copy())
                 held += len(parts[-1])
                 if held >= shard_tokens:
-                    yield from shard([*docs, batch.column(0)[first:i + 1]], parts)
+                    yield from shard([*docs, batch.column(1)[first:i + 1]], parts)
                     docs, parts, held, first = [], [], 0, i + 1
-            docs.append(batch.column(0)[first:])
+            docs.append(batch.column(1)[first:])
         if parts:
             yield from shard(docs, parts)
 
-    return (tokens.where("octet_length(ids) > 0").select(F.col("doc_id").cast("long"), "ids").mapInArrow(lay_out, PIECES))
+    filled = tokens.where("octet_length(ids) > 0").select(F.col("doc_id").cast("long"), "ids")
+    dealt = by_likeness(filled, Likeness(idf, mean_length), (size.tokens or 0) / shard_tokens)
+    return dealt.mapInArrow(lay_out, PIECES)
