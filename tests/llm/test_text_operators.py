@@ -115,6 +115,23 @@ def test_licences_by_phrase_and_by_covered_template(docs, spark):
     assert row.labels == "bsd" and row.base_labels == "" and 0.8 < row.score < 1
 
 
+def test_licence_spans_tell_related_licences_apart(spark):
+    notice = "xx is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License."
+    file = "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may not use " \
+           "this file except in compliance with the License. You may obtain a copy of the License at"
+    texts = {notice.format(""): "gpl", notice.format("Lesser "): "lgpl", notice.format("Affero "): "agpl", file: "mpl-1.1",
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa",
+             notice.format("Lesser ") + " yy " * 20 + notice.format(""): "gpl,lgpl"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r for r in licences.scan_licences(docs).collect()}
+    assert [found[i].labels for i in range(len(texts))] == list(texts.values())
+    assert [tuple(s) for s in found[1].spans] == [("lgpl", 2, 21, 1.0)]
+    assert [s.label for s in found[5].spans] == ["lgpl", "gpl"]
+    own = spark.createDataFrame([("house", "Use it, but: never on Sundays!"), ("short", "copy freely")], "label string, text string")
+    docs = spark.createDataFrame([(1, "a use it but never on sundays b. Copy freely")], "doc_id long, text string")
+    assert [tuple(s) for s in licences.scan_licences(docs, own).first().spans] == [("house", 1, 6, 1.0), ("short", 8, 9, 1.0)]
+
+
 def test_language_model_is_a_distribution_and_scores_exactly():
     rng = np.random.default_rng(1)
     model = hmm.Model.random()
