@@ -44,6 +44,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_are_told_apart_by_text(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(30)) for x in "abcd")
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, c), (None, d), (None, d), (None, a)]
+    kept = near_duplicates.keep_one(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert kept.columns == ["doc_id", "text"]
+    assert sorted(map(tuple, kept.collect()), key=lambda r: r[1]) == [(1, a), (2, b), (3, c), (None, d)]
+
+
 def test_links_beside_the_centre_of_a_large_group_are_found(spark):
     rng = random.Random(5)
     word = [f"w{i}" for i in range(3000)]

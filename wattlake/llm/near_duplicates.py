@@ -258,6 +258,24 @@ def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    kept = group_near_duplicates(docs).where("doc_id = group_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near-duplicates, with all its columns.
+
+    Rows whose ``doc_id`` is null or repeated are told apart by id and text.
+    """
+    number = F.col("doc_id").cast("long")
+    unclear = materialize(docs.groupBy(number.alias("id")).agg(F.count("*").alias("n")).where("id is null or n > 1").select("id"),
+                          "unclear-ids")
+    if unclear.isEmpty():
+        kept = group_near_duplicates(docs).where("doc_id = group_id").select("doc_id").distinct()
+        return docs.join(kept, "doc_id", "left_semi")
+    # keys of unclear rows lie above usual ids, so that clear rows are kept before them
+    digest = F.xxhash64(number, "text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    rows = docs.select(F.struct("*").alias("row"), number.alias("id"), digest.alias("digest"))
+    rows = rows.join(unclear.withColumnRenamed("id", "other"), F.col("id").eqNullSafe(F.col("other")), "left_semi").select(
+        "row", F.col("digest").alias("key")).dropDuplicates(["key"]).unionByName(
+        rows.join(unclear.withColumnRenamed("id", "other"), F.col("id").eqNullSafe(F.col("other")), "left_anti").select(
+            "row", F.col("id").alias("key")))
+    rows = materialize(rows, "keyed-documents")
+    groups = group_near_duplicates(rows.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    kept = groups.where("doc_id = group_id").select(F.col("doc_id").alias("key"))
+    return rows.join(kept, "key", "left_semi").select("row.*")
