@@ -149,6 +149,15 @@ def test_language_model_is_a_distribution_and_scores_exactly():
     assert counts[:hmm.CLASSES].sum() == pytest.approx(9) and counts[hmm.CLASSES:-1].sum() == pytest.approx(6)
 
 
+def test_only_document_starts_train_the_start_probabilities():
+    lengths = np.array([3 * hmm.STRETCH, 5, hmm.STRETCH + 1])
+    row = {"words": np.arange(9), "tokens": np.arange(lengths.sum()) % 9, "lengths": lengths, "held_out": np.array([False, True, False])}
+    cut, opening = hmm.stretches(row)
+    assert len(cut) == 5 and opening.tolist() == [True, False, False, True, False]
+    counts = hmm.Model.random().expected(cut, opening)
+    assert counts[-1].sum() == pytest.approx(2) and counts[:hmm.CLASSES].sum() == pytest.approx(4 * hmm.STRETCH + 1)
+
+
 def test_language_model_scores_every_document(docs):
     held = docs.withColumn("held_out", F.col("doc_id") % 4 == 1)
     rows = hmm.score_documents(held).collect()

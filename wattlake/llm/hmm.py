@@ -87,6 +87,7 @@ class Model:
         move = counts[CLASSES:-1] + 0.1
         self.move = move / move.sum(1, keepdims=True)
         self.start = (counts[-1] + 0.1) / (counts[-1] + 0.1).sum()
+        self.middle = np.linalg.matrix_power(self.move, 1 << 20).mean(0)  # far from any start
 
     @classmethod
     def random(cls) -> Model:
@@ -94,13 +95,18 @@ class Model:
         return cls(np.vstack([rng.gamma(1.0, 1.0, (CLASSES, STATES)) + 1,
                               np.eye(STATES) * 50 * STATES + 1, np.ones((1, STATES))]))
 
-    def expected(self, classes: np.ndarray) -> np.ndarray:
-        """Baum-Welch counts of equally long sequences, a row each; -1 fills the ends."""
+    def expected(self, classes: np.ndarray, opening: np.ndarray | None = None) -> np.ndarray:
+        """Baum-Welch counts of equally long sequences, a row each; -1 fills the ends.
+
+        ``opening`` tells which of them open a document (all by default); only these count as starts.
+        """
         n, steps = classes.shape
         there = classes >= 0
         seen = np.where(there[..., None], self.emit[classes], 1.0)
         forward, scale = np.empty((steps, n, STATES)), np.empty((steps, n, 1))
-        now = self.start * seen[:, 0]
+        if opening is None:
+            opening = np.ones(n, bool)
+        now = np.where(opening[:, None], self.start, self.middle) * seen[:, 0]
         for t in range(steps):
             if t:
                 now = (forward[t - 1] @ self.move) * seen[:, t]
@@ -116,7 +122,7 @@ class Model:
                 counts[CLASSES:-1] += self.move * (forward_t[alive].T @ ahead[alive])
                 back = ahead @ self.move.T
             forward[t] = forward_t * back
-        counts[-1] = forward[0].sum(0)
+        counts[-1] = forward[0][opening].sum(0)
         flat = classes.T[there.T]
         for state in range(STATES):
             counts[:CLASSES, state] = np.bincount(flat, forward[:, :, state][there.T], minlength=CLASSES)
@@ -139,17 +145,18 @@ class Model:
         return out
 
 
-def stretches(row: dict) -> np.ndarray:
-    """The classes of a chunk's training documents, cut to equal length."""
+def stretches(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of a chunk's training documents, cut to equal length, and which cuts open a document."""
     classes = np.mod(row["words"], CLASSES)[row["tokens"]]
     lengths = row["lengths"]
     first = np.cumsum(lengths) - lengths
     starts = [np.arange(a, a + n, STRETCH) for a, n, out in zip(first, lengths, row["held_out"]) if not out]
     ends = [np.full(len(s), a + n) for s, a, n in zip(starts, first[~row["held_out"]], lengths[~row["held_out"]])]
     if not starts:
-        return np.empty((0, STRETCH), int)
+        return np.empty((0, STRETCH), int), np.empty(0, bool)
     at = np.concatenate(starts)[:, None] + np.arange(STRETCH)
-    return np.where(at < np.concatenate(ends)[:, None], classes[np.minimum(at, len(classes) - 1)], -1)
+    cut = np.where(at < np.concatenate(ends)[:, None], classes[np.minimum(at, len(classes) - 1)], -1)
+    return cut, np.isin(at[:, 0], first)
 
 
 def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
@@ -174,11 +181,11 @@ def baum_welch(chunks: DataFrame, model: Model, passes: int) -> np.ndarray:
         if passes == 1:
             for batch in batches:
                 for row in rows_of(batch):
-                    total += now.expected(stretches(row))
+                    total += now.expected(*stretches(row))
         else:
             sequences = [stretches(row) for batch in batches for row in rows_of(batch)]
             for _ in range(passes if sequences else 0):
-                total = sum(now.expected(s) for s in sequences)
+                total = sum(now.expected(*s) for s in sequences)
                 now = Model(total)
         rows = np.flatnonzero(total.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(rows), *map(pa.array, total[rows].T)],
