@@ -19,6 +19,7 @@ from wattlake.llm import (
     resampling,
     rollups,
     rules,
+    sharding,
     urls,
     vectors,
 )
@@ -112,3 +113,15 @@ def pack_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's tokens in training windows, beside documents with like words."""
     return pack_documents(table(spark, data_dir, "documents"))
+
+
+SHARDS = 8
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and slot of every document in a uniform shuffle, with the size and checksum of its text."""
+    text = F.coalesce("text", F.lit(""))
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return sharding.shuffle_into_shards(docs, SHARDS).select(
+        "row.*", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
