@@ -18,6 +18,12 @@ def _reject(df: DataFrame, stage: str, reason: str, error=None) -> DataFrame:
                      err.alias("error"))
 
 
+def file_rejects(status: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Files that ingest skips: decode errors (or no messages) and duplicate keys."""
+    decode = _reject(status.filter(~F.col("usable")), "ingest", "decode_error", error=True)
+    return decode.unionByName(_reject(ranked.filter(~F.col("kept")), "ingest", "duplicate_key"))
+
+
 def rejected_files(status: DataFrame, ranked: DataFrame, kept: DataFrame, samples: DataFrame,
                    thresholds: DataFrame) -> DataFrame:
     """Every file or activity a job skips, with stage and reason.
@@ -26,8 +32,6 @@ def rejected_files(status: DataFrame, ranked: DataFrame, kept: DataFrame, sample
     activities without records, and power rides with records but no power
     reading; scoring: activities whose top zone edge reaches 250 bpm.
     """
-    decode = _reject(status.filter(~F.col("usable")), "ingest", "decode_error", error=True)
-    dup = _reject(ranked.filter(~F.col("kept")), "ingest", "duplicate_key")
     per_ride = samples.groupBy(*RIDE_KEYS).agg(F.count("power").alias("_np"))
     limits = thresholds.select(*RIDE_KEYS, "route", "thhr_used")
 
@@ -41,7 +45,7 @@ def rejected_files(status: DataFrame, ranked: DataFrame, kept: DataFrame, sample
                    found((F.col("_np") == 0) & (F.col("route") == "power"), "samples", "no_power"),
                    found(F.col("thhr_used") * cfg.ZONE_EDGES[-1] >= cfg.ZONE_CEILING, "scoring", "zone_edges")))))
                .select("file_path", ATHLETE, ACTIVITY, "_r.stage", "_r.reason", F.lit(None).cast("string").alias("error")))
-    return decode.unionByName(dup).unionByName(skipped)
+    return file_rejects(status, ranked).unionByName(skipped)
 
 
 def run_summary(thresholds: DataFrame, enriched: DataFrame, rejects: DataFrame) -> DataFrame:

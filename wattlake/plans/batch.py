@@ -3,8 +3,8 @@
 ``data_dir`` holds the raw tables ``fit_files``, ``fit_messages`` and
 ``fit_records``. Every job derives its result from the whole of them. The jobs
 that build a table (activities, samples, intervals, calendar, rejected files)
-store it below the shared folder, each run in a folder of its own, and return
-the stored rows.
+store it under its name below the shared folder's ``tables`` folder, where later jobs find
+it (see :func:`wattlake.plans.upkeep.stored_tables`), and return the stored rows.
 """
 
 from __future__ import annotations
@@ -15,13 +15,21 @@ from pyspark.sql import functions as F
 from wattlake.operators import effort, features, fitness, ingest, interval_reports, reports, samples
 from wattlake.operators.samples import ENRICHED_COLUMNS
 from wattlake.plans.lineage import Lineage
-from wattlake.session import materialize
+from wattlake.plans.upkeep import stored_tables, unscored
 
 
 def _lineage(spark: SparkSession, data_dir: str) -> Lineage:
     return Lineage.read(spark, data_dir)
 
 
+def _replace(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Store a table whole under its name and return it as stored."""
+    store = stored_tables(spark)
+    stored = store.replace(name, rows)
+    store.commit()
+    return stored
+
+
 # --- ingest -----------------------------------------------------------------------------
 
 def list_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +39,7 @@ def list_activity_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_activity_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw activity summary per kept file."""
-    return materialize(_lineage(spark, data_dir).summaries, "raw-activities")
+    return _replace(spark, "raw_activities", _lineage(spark, data_dir).summaries)
 
 
 def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +49,7 @@ def duplicate_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean activities: renamed fields, start split, km, categories, temperatures, threshold fills."""
-    return materialize(_lineage(spark, data_dir).clean, "activities")
+    return _replace(spark, "clean_activities", unscored(_lineage(spark, data_dir).clean)).drop("etrimp")
 
 
 def effective_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +59,12 @@ def effective_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed per-second samples of the kept files."""
-    return materialize(_lineage(spark, data_dir).samples, "samples")
+    return _replace(spark, "samples", _lineage(spark, data_dir).samples)
 
 
 def rejected_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every skipped file or activity with stage and reason."""
-    return materialize(_lineage(spark, data_dir).rejects, "rejected-files")
+    return _replace(spark, "rejects", _lineage(spark, data_dir).rejects)
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +93,18 @@ def approx_athlete_hr_percentiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def enrich_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples with imputed heart rate, zone, load points and the work flag."""
-    return materialize(_lineage(spark, data_dir).enriched.select(*ENRICHED_COLUMNS), "enriched-samples")
+    return _replace(spark, "enriched_samples", _lineage(spark, data_dir).enriched).select(*ENRICHED_COLUMNS)
 
 
 def score_activities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean activities with their eTRIMP heart-rate load."""
-    return materialize(_lineage(spark, data_dir).scored, "scored-activities")
+    """Clean activities with their eTRIMP heart-rate load.
+
+    Scores are merged into the stored activities by key: rows that have theirs already are not written.
+    """
+    store = stored_tables(spark)
+    store.merge("clean_activities", _lineage(spark, data_dir).scored)
+    store.commit()
+    return store.read("clean_activities")
 
 
 def hr_zone_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +126,7 @@ def ride_decoupling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled work and rest blocks of every power ride."""
-    return materialize(_lineage(spark, data_dir).intervals, "intervals")
+    return _replace(spark, "intervals", _lineage(spark, data_dir).intervals)
 
 
 def work_rest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,7 +198,7 @@ def daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gap-free daily fitness, fatigue and form calendar."""
-    return materialize(_lineage(spark, data_dir).calendar, "calendar")
+    return _replace(spark, "calendar", _lineage(spark, data_dir).calendar)
 
 
 def weekly_training_load(spark: SparkSession, data_dir: str) -> DataFrame:

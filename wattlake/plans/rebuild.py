@@ -2,50 +2,19 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.operators import reports
-from wattlake.operators.samples import ENRICHED_COLUMNS
-from wattlake.plans.incremental import write_by_athlete
-from wattlake.plans.lineage import Lineage
-from wattlake.session import shared_dir
-
-TABLES = ("activities_raw", "activities", "samples", "samples_enriched", "intervals", "calendar", "features",
-          "rejects")
+from wattlake.operators import activities, reports
+from wattlake.plans import upkeep
+from wattlake.sources.tables import read_raw
 
 
-def rebuild_tables(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write raw and clean (scored) activities, samples, enriched samples, intervals,
-    calendar, features and rejects below ``out_dir``, each replaced whole and
-    partitioned by athlete; return the run summary, read from the written tables.
+def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace all stored tables below the shared folder's ``tables`` folder; return the run summary.
 
-    Every run starts from the raw tables, so running it twice leaves every
-    table unchanged. Each table is read back from storage by the steps after
-    it, which bounds recomputation after a lost executor to one step.
+    Every run starts from the raw tables, so running it twice leaves every table unchanged.
     """
-    lin = Lineage.read(spark, data_dir)
-    path = {name: os.path.join(out_dir, name) for name in TABLES}
-
-    def store(name: str, df: DataFrame) -> DataFrame:
-        write_by_athlete(df, path[name], full=True)
-        return spark.read.parquet(path[name]).select(*df.columns)
-
-    store("activities_raw", lin.summaries)
-    thresholds = lin.thresholds
-    samples = store("samples", lin.samples)
-    lin.__dict__["samples"] = samples
-    enriched = store("samples_enriched", lin.enriched)
-    lin.__dict__["enriched"] = enriched
-    lin.__dict__["scored"] = store("activities", lin.scored)
-    lin.__dict__["intervals"] = store("intervals", lin.intervals)
-    lin.__dict__["calendar"] = store("calendar", lin.calendar)
-    store("features", lin.features())
-    rejects = store("rejects", lin.rejects)
-    return reports.run_summary(thresholds, enriched.select(*ENRICHED_COLUMNS, "route"), rejects)
-
-
-def rebuild_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild all stored tables below the shared folder's ``tables`` folder; return the run summary."""
-    return rebuild_tables(spark, data_dir, os.path.join(shared_dir(spark), "tables"))
+    store = upkeep.stored_tables(spark)
+    upkeep.rebuild(store, read_raw(spark, data_dir))
+    thresholds = activities.effective_thresholds(store.read("clean_activities"))
+    return reports.run_summary(thresholds, store.read("enriched_samples"), store.read("rejects"))
