@@ -50,12 +50,12 @@ def set_temperature(temp: Column, activity_type: Column, start: Column) -> Colum
     )
 
 
-def fill_thresholds(df: DataFrame) -> DataFrame:
+def fill_thresholds(df: DataFrame, later: str | None = "latest") -> DataFrame:
     """Fill missing thresholds from the athlete's other cycling rides that have a start.
 
     A NULL takes the latest strictly earlier non-NULL value (ordered by start,
-    then activity id). A THHR or VO2max still NULL then takes the athlete's
-    latest non-NULL value. Rows that are not cycling or have no start neither
+    then activity id). A THHR or VO2max still NULL then takes a later value: the
+    athlete's ``latest`` one, the ``nearest`` one, or none (``later=None``). Rows that are not cycling or have no start neither
     give nor take.
 
     The scan is split by start day, so one athlete's rides are spread over
@@ -72,6 +72,9 @@ def fill_thresholds(df: DataFrame) -> DataFrame:
     def latest(c: str):
         return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order))
 
+    def earliest(c: str):
+        return F.min_by(F.col(c), F.when(F.col(c).isNotNull(), order))
+
     in_day = Window.partitionBy(*keys, "_day").orderBy("start_time", ACTIVITY).rowsBetween(
         Window.unboundedPreceding, -1)
     base = base.withColumns({f"_in_{c}": F.last(c, ignorenulls=True).over(in_day) for c in cols})
@@ -79,7 +82,9 @@ def fill_thresholds(df: DataFrame) -> DataFrame:
     earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_day.select(*keys, "_day", *[
         F.last(f"_day_{c}", ignorenulls=True).over(earlier_days).alias(f"_carry_{c}") for c in cols])
-    overall = base.groupBy(*keys).agg(*[latest(c).alias(f"_all_{c}") for c in FILL_BOTH_WAYS])
+    # a value still missing has none before it, so the nearest later one is the athlete's first
+    pick = {"latest": latest, "nearest": earliest}.get(later, lambda c: F.first(F.lit(None).cast(df.schema[c].dataType)))
+    overall = base.groupBy(*keys).agg(*[pick(c).alias(f"_all_{c}") for c in FILL_BOTH_WAYS])
     joined = base.join(carry, [*keys, "_day"], "left").join(overall, keys, "left")
     fills = {}
     for c in cols:
@@ -90,8 +95,11 @@ def fill_thresholds(df: DataFrame) -> DataFrame:
     return joined.withColumns(fills).select(*df.columns)
 
 
-def clean_activities(raw: DataFrame) -> DataFrame:
-    """Raw summaries to clean activities: names, start split, km, types, temperatures, fills."""
+def clean_activities(raw: DataFrame, later: str | None = "latest") -> DataFrame:
+    """Raw summaries to clean activities: names, start split, km, types, temperatures, fills.
+
+    ``later`` says which later value fills a threshold that no earlier ride has (:func:`fill_thresholds`).
+    """
     df = rename_device_fields(raw)
     atype = F.when(F.col("manufacturer").isin(*cfg.INDOOR_MAKERS), F.lit("Bike Indoor")).otherwise(
         F.col("activity_type"))
@@ -106,7 +114,20 @@ def clean_activities(raw: DataFrame) -> DataFrame:
         "activity_cat": categorize(F.col("activity_type")),
         "avg_temperature": set_temperature(F.col("avg_temperature"), F.col("activity_type"), F.col("start_time")),
     })
-    return fill_thresholds(df).select(*CLEAN_COLUMNS)
+    return fill_thresholds(df, later).select(*CLEAN_COLUMNS)
+
+
+def backfilled(raw: DataFrame) -> DataFrame:
+    """Activities whose THHR or VO2max comes from a later ride: the clean row with the latest value
+    (``latest``), with the nearest one (``nearest``), each a struct of all clean columns."""
+    keys = [ATHLETE, ACTIVITY]
+
+    def cleaned(later: str | None, name: str) -> DataFrame:
+        return clean_activities(raw, later).select(*keys, F.struct("*").alias(name))
+
+    rows = cleaned("latest", "latest").join(cleaned("nearest", "nearest"), keys).join(cleaned(None, "before"), keys)
+    filled = [F.col(f"before.{c}").isNull() & F.col(f"latest.{c}").isNotNull() for c in FILL_BOTH_WAYS]
+    return rows.where(filled[0] | filled[1]).drop("before")
 
 
 def effective_thresholds(clean: DataFrame, default_ftp: int = cfg.DEFAULT_FTP,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattlake import config as cfg
 from wattlake.config import ACTIVITY, ATHLETE, RIDE_KEYS
 from wattlake.functions.columns import round_half_even
+from wattlake.operators.activities import effective_thresholds
 
 ENRICHED_COLUMNS = (
     "athlete_id", "activity_id", "seq", "ts", "power", "heart_rate", "cadence", "is_work", "hr_zone",
@@ -64,6 +65,23 @@ def score_activities(clean: DataFrame, enriched: DataFrame, default: float = cfg
         "etrimp", F.coalesce(F.col("etrimp"), F.lit(float(default))))
 
 
+def backfill_effect(backfilled: DataFrame, samples: DataFrame) -> DataFrame:
+    """Thresholds and load of backfilled activities with the latest and with the nearest later value.
+
+    ``backfilled`` is the result of :func:`wattlake.operators.activities.backfilled`, stored, and ``samples`` need
+    hold its activities only.
+    """
+    keys = list(RIDE_KEYS)
+
+    def scored(name: str) -> DataFrame:
+        clean = backfilled.select(f"{name}.*")
+        rows = score_activities(clean, enrich(samples, effective_thresholds(clean)))
+        return rows.select(*keys, "start_time", *(F.col(c).alias(f"{c}_{name}") for c in ("thhr", "vo2max", "etrimp")))
+
+    return scored("latest").join(scored("nearest").drop("start_time"), keys).select(
+        *keys, "start_time", *(f"{c}_{name}" for c in ("thhr", "vo2max", "etrimp") for name in ("latest", "nearest")))
+
+
 def zone_time(enriched: DataFrame) -> DataFrame:
     """Seconds and share of each heart-rate zone per activity (a NULL zone is its own group)."""
     per_zone = enriched.groupBy(ATHLETE, ACTIVITY, "hr_zone").agg(F.count(F.lit(1)).alias("seconds"))

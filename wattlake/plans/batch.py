@@ -12,10 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators import effort, features, fitness, ingest, interval_reports, reports, samples
+from wattlake.config import RIDE_KEYS
+from wattlake.operators import (
+    activities, effort, effort_clusters, features, fitness, ingest, interval_reports, power_curve, reports, samples,
+)
 from wattlake.operators.samples import ENRICHED_COLUMNS
 from wattlake.plans.lineage import Lineage
-from wattlake.plans.upkeep import stored_tables, unscored
+from wattlake.plans.upkeep import of_rides, stored_tables, unscored
+from wattlake.session import materialize
 
 
 def _lineage(spark: SparkSession, data_dir: str) -> Lineage:
@@ -107,6 +111,16 @@ def score_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("clean_activities")
 
 
+def threshold_backfill_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load of rides whose thresholds come from a later ride, by the latest and by the nearest one.
+
+    Only the records of these rides are read for scoring.
+    """
+    lin = _lineage(spark, data_dir)
+    found = materialize(activities.backfilled(materialize(lin.summaries, "summaries")), "backfilled")
+    return samples.backfill_effect(found, Lineage(of_rides(lin.raw, found.select(*RIDE_KEYS))).samples)
+
+
 def hr_zone_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds and share per heart-rate zone and activity."""
     return samples.zone_time(_lineage(spark, data_dir).enriched)
@@ -117,6 +131,18 @@ def ride_normalized_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return effort.ride_normalized_power(_lineage(spark, data_dir).enriched)
 
 
+def power_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's best mean power for five durations, and the ride that holds it."""
+    lin = _lineage(spark, data_dir)
+    return power_curve.power_duration_curve(lin.samples, lin.thresholds)
+
+
+def dynamic_ftp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Threshold power of every power ride, estimated from the rides of the 90 days before."""
+    lin = _lineage(spark, data_dir)
+    return power_curve.dynamic_ftp(lin.samples, lin.thresholds)
+
+
 def ride_decoupling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aerobic decoupling of every power ride taken whole."""
     return effort.ride_decoupling(_lineage(spark, data_dir).enriched)
@@ -152,6 +178,12 @@ def label_best_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return interval_reports.label_best_blocks(_lineage(spark, data_dir).intervals)
 
 
+def cluster_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work blocks in eight clusters of like effort, beside their rule label."""
+    lin = _lineage(spark, data_dir)
+    return effort_clusters.cluster_efforts(effort_clusters.block_points(lin.intervals, lin.thresholds))
+
+
 def monthly_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of interval time per label, athlete and month."""
     return interval_reports.monthly_label_mix(_lineage(spark, data_dir).intervals)
