@@ -56,6 +56,26 @@ def test_out_of_fold_predictions_stay_in_training_range(spark, rows):
     assert metrics.n == 60 and metrics.r2 > 0.5
 
 
+def test_validation_goes_on_where_it_stopped(rows, tmp_path, monkeypatch):
+    folds = ml.assign_folds(rows, 3, 42)
+    fit, fits = ml.fit_forest, []
+    monkeypatch.setattr(ml, "fit_forest", lambda *a: fits.append(1) or (fit(*a) if len(fits) != 2 else 1 / 0))
+    with pytest.raises(ZeroDivisionError):
+        ml.out_of_fold_predictions(folds, FEATURES, "y", PARAMS, 1, str(tmp_path / "folds"))
+    done = len(fits) - 1
+    fits[:] = [1] * 10
+    preds = ml.out_of_fold_predictions(folds, FEATURES, "y", PARAMS, 1, str(tmp_path / "folds"))
+    assert len(fits) - 10 <= 3 - 1 and done >= 1
+    assert preds.count() == preds.select("athlete_id", "day").distinct().count() == 60
+
+
+def test_groups_are_validated_by_themselves(rows):
+    own = rows.withColumns({"group": (F.col("athlete_id") - 1).cast("int"), "fold": (F.dayofyear("day") % 2).cast("int"),
+                            "y": F.col("athlete_id") * 100.0})
+    preds = ml.out_of_fold_predictions(own, FEATURES, "y", PARAMS).collect()
+    assert len(preds) == 60 and all(p.predicted == p.actual for p in preds)
+
+
 def test_leave_one_out_numbers_rows(rows):
     numbered = ml.number_rows(rows).toPandas().sort_values(["athlete_id", "day"])
     assert list(numbered.fold) == list(range(60))
@@ -71,7 +91,7 @@ def test_importance_and_shap(spark, rows, tmp_path):
     assert len(shap) == 60 * 3
     assert (shap[shap.feature == "flat"].impact == 0).all()
     assert shap[shap.feature == "temp"].feature_value.isna().sum() == 6
-    expected = ml.expected_value(spark, fitted, str(tmp_path / "forest2"))
+    expected = treeshap.expected_value(treeshap.node_table(spark, fitted.model, str(tmp_path / "forest2")))
     pred = ml.predict(fitted, rows).select("athlete_id", "day", "prediction").toPandas()
     total = shap.groupby(["athlete_id", "day"]).impact.sum().reset_index().merge(pred, on=["athlete_id", "day"])
     assert np.allclose(total.impact + expected, total.prediction, rtol=1e-6, atol=1e-9)
@@ -124,12 +144,15 @@ def test_p_values():
     assert math.isnan(correlation_p_value(0.5, 2))
 
 
-def test_tree_shap_matches_brute_force(spark, rows, tmp_path):
+def test_tree_shap_matches_brute_force(spark, rows, tmp_path, monkeypatch):
     import itertools
     fitted = ml.fit_forest(rows, FEATURES, "y", ForestParams(trees=3, seed=1, max_depth=4, max_bins=32))
-    forest = treeshap.forest_paths(spark, fitted.model, 3, str(tmp_path / "f"))
     x = np.array([[0.3, -1.2, 5.0], [-2.0, 0.4, 5.0]])
-    phi = treeshap.shap_values(forest, x)
+    monkeypatch.setattr(treeshap, "NODES_AT_ONCE", 5)  # several groups of trees and blocks of rows
+    monkeypatch.setattr(treeshap, "ROWS_AT_ONCE", 1)
+    found = treeshap.impacts(spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "k int, x array<double>"), ["k"],
+                             treeshap.node_table(spark, fitted.model, str(tmp_path / "f")), 3)
+    phi = found.toPandas().pivot(index="k", columns="position", values="impact").to_numpy()
     nodes = {}
     for r in spark.read.parquet(str(tmp_path / "f" / "data")).select(
             "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats", "nodeData.leftChild",

@@ -11,6 +11,7 @@ from wattlake import config as cfg
 from wattlake.config import ATHLETE
 from wattlake.functions.ewma import previous_day, with_ewmas
 from wattlake.operators.fitness import densify_days
+from wattlake.session import materialize
 
 
 def label_column(label: str) -> str:
@@ -28,37 +29,40 @@ def present_labels(intervals: DataFrame) -> DataFrame:
     return intervals.select("interval_label").distinct()
 
 
-def _expand_labels(df: DataFrame, intervals: DataFrame) -> DataFrame:
-    """One row per input row and label occurring in ``intervals``.
+def label_seconds(intervals: DataFrame) -> DataFrame:
+    """Seconds per athlete, day and label, stored, so that days and labels come from this small table.
 
-    Each row is expanded by the classifier's fixed list of labels and then
-    semi-joined with the labels present, a table of at most that many rows,
-    which is broadcast.
+    Blocks without a start time have a NULL day; they tell only which labels there are.
+    """
+    return materialize(intervals.groupBy(ATHLETE, F.to_date("start_ts").alias("day"), "interval_label").agg(
+        F.sum("duration_s").cast("long").alias("seconds")), "label-seconds")
+
+
+def _every_label(days: DataFrame, seconds: DataFrame) -> DataFrame:
+    """Seconds for each of the ``days`` and every label that occurs, 0 where absent.
+
+    Each day is expanded by the classifier's fixed list of labels and then semi-joined with the
+    labels present, a table of at most that many rows, which is broadcast.
     """
     every = F.array(*[F.lit(x) for x in cfg.all_labels()])
-    return df.withColumn("interval_label", F.explode(every)).join(
-        F.broadcast(present_labels(intervals)), "interval_label", "left_semi")
+    grid = days.withColumn("interval_label", F.explode(every)).join(
+        F.broadcast(present_labels(seconds)), "interval_label", "left_semi")
+    return grid.join(seconds, [ATHLETE, "day", "interval_label"], "left").select(
+        ATHLETE, "day", "interval_label", F.coalesce("seconds", F.lit(0)).cast("long").alias("seconds"))
 
 
 def time_in_label_daily(intervals: DataFrame) -> DataFrame:
     """Seconds per athlete, day with blocks, and every label present (0 where absent)."""
-    blocks = dated_blocks(intervals)
-    sums = blocks.groupBy(ATHLETE, "day", "interval_label").agg(F.sum("duration_s").alias("seconds"))
-    days = _expand_labels(blocks.select(ATHLETE, "day").distinct(), intervals)
-    return days.join(sums, [ATHLETE, "day", "interval_label"], "left").select(
-        ATHLETE, "day", "interval_label", F.coalesce("seconds", F.lit(0)).cast("long").alias("seconds"))
+    seconds = label_seconds(intervals)
+    return _every_label(seconds.where("day is not null").select(ATHLETE, "day").distinct(), seconds)
 
 
 def label_load_ewma(intervals: DataFrame, halflives=cfg.FEATURE_HALFLIVES) -> DataFrame:
     """Previous-day EWMAs of daily label seconds over each athlete's interval days, gap-free."""
-    blocks = dated_blocks(intervals)
-    sums = blocks.groupBy(ATHLETE, "day", "interval_label").agg(F.sum("duration_s").alias("seconds"))
-    days = densify_days(blocks.select(ATHLETE, "day").distinct(), [ATHLETE])
-    grid = _expand_labels(days, intervals)
+    seconds = label_seconds(intervals)
+    days = densify_days(seconds.where("day is not null").select(ATHLETE, "day").distinct(), [ATHLETE])
     keys = [ATHLETE, "interval_label"]
-    df = grid.join(sums, [ATHLETE, "day", "interval_label"], "left").withColumn(
-        "seconds", F.coalesce("seconds", F.lit(0)).cast("long"))
-    df = df.withColumn("_x", F.col("seconds").cast("double"))
+    df = _every_label(days, seconds).withColumn("_x", F.col("seconds").cast("double"))
     df = with_ewmas(df, keys, "day", {f"_e{h}": ("_x", h) for h in halflives})
     df = df.withColumns({f"ewma_{h}": previous_day(f"_e{h}", keys, "day") for h in halflives})
     return df.select(ATHLETE, "interval_label", "day", "seconds", *[f"ewma_{h}" for h in halflives])
@@ -115,10 +119,10 @@ def build_features(calendar: DataFrame, intervals: DataFrame, labels: list[str]
     return out.join(daily_targets(intervals), [ATHLETE, "day"], "left")
 
 
-def feature_columns(features: DataFrame, target: str) -> list[str]:
-    """Model inputs: every lagged EWMA column, CTL, ATL and temperature; the start hour
-    for the efficiency model only. Form and same-day seconds are not inputs."""
-    base = ["ctl", "atl", "avg_temperature"] + (["start_hour"] if target == "target_race_ef" else [])
+def feature_columns(features: DataFrame, target: str, extra: tuple[str, ...] = ()) -> list[str]:
+    """Model inputs: every lagged EWMA column, CTL, ATL and temperature; the start hour for the
+    efficiency model, and ``extra`` columns. Form and same-day seconds are not inputs."""
+    base = ["ctl", "atl", "avg_temperature", *extra] + (["start_hour"] if target == "target_race_ef" else [])
     return [c for c in features.columns if "_ewma" in c or c in base]
 
 

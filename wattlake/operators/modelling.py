@@ -8,23 +8,22 @@ with the training rows' mean of each fit, so no row is dropped.
 
 from __future__ import annotations
 
+from collections import deque
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from itertools import product
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wattlake.config import ATHLETE, ForestParams
 from wattlake.functions.columns import significance_stars
 from wattlake.functions.stats import correlation_p
 from wattlake.operators import treeshap
-from wattlake.session import materialize
+from wattlake.session import job_dir, materialize
+from wattlake.sources.store import path_exists
 
 KEYS = (ATHLETE, "day")
 
@@ -108,28 +107,44 @@ def number_rows(rows: DataFrame) -> DataFrame:
 
 
 def out_of_fold_predictions(rows: DataFrame, features: list[str], target: str, params: ForestParams,
-                            parallelism: int = 4) -> DataFrame:
+                            parallelism: int = 4, folder: str | None = None) -> DataFrame:
     """For every fold, fit on the other folds and predict the fold's rows.
 
-    ``rows`` carries a ``fold`` column and should be materialized (see
-    :func:`wattlake.session.materialize`). Fits of different folds are
-    independent Spark jobs and run concurrently; the result is the union of
-    the folds' predictions, computed on the executors.
+    ``rows`` carries a ``fold`` column numbered from 0 and should be stored (see
+    :func:`wattlake.session.materialize`). With a ``group`` column, also numbered from 0, each
+    group is validated by itself. Fits are Spark jobs of their own, a few at a time. Each adds its
+    predictions to one table, so the result's plan does not grow with the folds; a job that died
+    goes on where it stopped if it is given the same ``folder`` and rows.
     """
-    folds = sorted(r[0] for r in rows.select("fold").distinct().collect())
-    if len(folds) < 2:
-        return rows.sparkSession.createDataFrame(
-            [], "athlete_id bigint, day date, fold int, actual double, predicted double")
-
-    def one(f: int) -> DataFrame:
-        fitted = fit_forest(rows.filter(F.col("fold") != f), features, target, params)
-        return predict(fitted, rows.filter(F.col("fold") == f)).select(
-            *KEYS, "fold", F.col(target).cast("double").alias("actual"),
-            F.col("prediction").alias("predicted"))
+    spark = rows.sparkSession
+    grouped = rows if "group" in rows.columns else rows.withColumn("group", F.lit(0))
+    path = folder or job_dir(spark, "fold-predictions")
+    schema = "athlete_id bigint, day date, fold int, actual double, predicted double"
+    size = grouped.agg(F.max("group").alias("groups"), F.max("fold").alias("folds")).first()
+    if not size.folds:
+        return spark.createDataFrame([], schema)
+
+    def one(unit: tuple[int, int]) -> None:
+        group, fold = unit
+        out = f"{path}/part={group}-{fold}"
+        if path_exists(spark, f"{out}/_SUCCESS"):
+            return
+        own = grouped.where(F.col("group") == group)
+        test, train = own.where(F.col("fold") == fold), own.where(F.col("fold") != fold)
+        if not test.isEmpty():
+            predict(fit_forest(train, features, target, params), test).select(
+                *KEYS, "fold", F.col(target).cast("double").alias("actual"), F.col("prediction").alias("predicted")
+            ).write.mode("overwrite").parquet(out)
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(one, folds))
-    return reduce(DataFrame.unionByName, parts)
+        deque(pool.map(one, product(range(size.groups + 1), range(size.folds + 1))), maxlen=0)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(path)
+
+
+def number_athletes(rows: DataFrame) -> DataFrame:
+    """Adds ``number``: the athlete's position, from 0, among those with rows."""
+    position = F.row_number().over(Window.orderBy(ATHLETE)) - 1  # one row per athlete
+    return rows.join(rows.select(ATHLETE).distinct().withColumn("number", position), ATHLETE)
 
 
 def regression_metrics(predictions: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -216,39 +231,14 @@ def spearman_screen(rows: DataFrame, features: list[str], target: str) -> DataFr
 
 
 def shap_attributions(spark: SparkSession, fitted: FittedForest, rows: DataFrame, model_dir: str) -> DataFrame:
-    """Per row and feature: the path-dependent tree SHAP value and the input value (NULL kept).
-
-    The forest's leaf paths are extracted once on the driver and shipped with
-    the task closure; rows are explained batch by batch with ``mapInPandas``.
-    """
+    """Per row and feature: the path-dependent tree SHAP value and the input value (NULL kept)."""
     features = fitted.features
-    forest = treeshap.forest_paths(spark, fitted.model, len(features), model_dir)
-    fill = np.array([fitted.fill[f] for f in features], dtype=np.float64)
-
-    def explain(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            raw = pdf[features].astype("float64").to_numpy()
-            x = np.where(np.isnan(raw), fill[None, :], raw)
-            phi = treeshap.shap_values(forest, x)
-            n, m = phi.shape
-            yield pd.DataFrame({
-                ATHLETE: np.repeat(pdf[ATHLETE].to_numpy(), m),
-                "day": np.repeat(pdf["day"].to_numpy(), m),
-                "feature": np.tile(np.array(features, dtype=object), n),
-                "impact": phi.reshape(-1),
-                "feature_value": raw.reshape(-1),
-            })
-
-    schema = "athlete_id bigint, day date, feature string, impact double, feature_value double"
-    src = rows.select(*KEYS, *[F.col(f).cast("double") for f in features])
-    return src.mapInPandas(explain, schema).withColumn(
-        "feature_value", F.when(~F.isnan("feature_value"), F.col("feature_value")))
-
-
-def expected_value(spark: SparkSession, fitted: FittedForest, model_dir: str) -> float:
-    return treeshap.forest_paths(spark, fitted.model, len(fitted.features), model_dir).expected_value
+    nodes = treeshap.node_table(spark, fitted.model, model_dir)
+    filled = _filled(rows, features, fitted.fill).select(*KEYS, F.array(*features).alias("x"))
+    found = treeshap.impacts(filled, list(KEYS), nodes, fitted.model.getNumTrees)
+    raw = rows.select(*KEYS, F.posexplode(F.array(*(F.col(f).cast("double") for f in features))).alias("position", "feature_value"))
+    name = F.element_at(F.array(*map(F.lit, features)), F.col("position") + 1)
+    return found.join(raw, [*KEYS, "position"]).select(*KEYS, name.alias("feature"), "impact", "feature_value")
 
 
 def attribution_summary(attributions: DataFrame, k: int = 15) -> DataFrame:

@@ -14,7 +14,9 @@ rows of an Arrow batch. A forest's values are the mean over its trees
 explainable AI for trees", Nature Machine Intelligence, 2020).
 
 Node covers are the weighted training counts that MLlib stores with each
-node; they are read from the Parquet data of the saved model.
+node; they are read from the Parquet data of the saved model. Nodes stay on
+the executors: each task explains one block of rows with one group of trees,
+and impacts are summed over the groups.
 """
 
 from __future__ import annotations
@@ -24,7 +26,12 @@ import os
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+NODES_AT_ONCE = 5_000    # of the trees in a group, about
+ROWS_AT_ONCE = 10_000
 
 
 @dataclass
@@ -36,78 +43,52 @@ class LeafPath:
     value: float
 
 
-@dataclass
-class ForestPaths:
-    n_trees: int
-    n_features: int
-    paths: list[LeafPath]
-    expected_value: float
-
-
-def forest_paths(spark: SparkSession, model, n_features: int, path: str) -> ForestPaths:
-    """Leaf paths of a fitted ``RandomForestRegressionModel``.
-
-    The model is saved to ``path`` (a folder on shared storage); its node
-    table holds one row per node, in total bounded by the trees MLlib
-    already keeps in the driver's memory.
-    """
-    model.write().overwrite().save(path)
-    rows = spark.read.parquet(os.path.join(path, "data")).select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.impurityStats", "nodeData.leftChild",
-        "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
-    ).collect()
-    trees: dict[int, dict[int, tuple]] = {}
-    for r in rows:
-        trees.setdefault(r[0], {})[r[1]] = r[2:]
-    paths: list[LeafPath] = []
-    expected = 0.0
-    for nodes in trees.values():
-        expected += _tree_paths(nodes, paths)
-    n_trees = len(trees)
-    return ForestPaths(n_trees, n_features, paths, expected / max(n_trees, 1))
-
-
-def _tree_paths(nodes: dict[int, tuple], out: list[LeafPath]) -> float:
-    """Append the leaf paths of one tree; return its cover-weighted mean leaf value."""
-    root = 0 if 0 in nodes else min(nodes)
-    root_cover = nodes[root][1][0]
-    expected = 0.0
-    stack = [(root, {})]
-    while stack:
-        node_id, conds = stack.pop()
-        prediction, stats, left, right, feature, threshold = nodes[node_id]
-        if left < 0:
-            feats = sorted(conds)
-            out.append(LeafPath(
-                features=np.array(feats, dtype=np.int64),
-                lower=np.array([conds[f][0] for f in feats], dtype=np.float64),
-                upper=np.array([conds[f][1] for f in feats], dtype=np.float64),
-                zero=np.array([conds[f][2] for f in feats], dtype=np.float64),
-                value=float(prediction),
-            ))
-            expected += (stats[0] / root_cover if root_cover > 0 else 1.0) * prediction
-            continue
-        thr = float(threshold[0])
-        cover = stats[0]
-        for child, lo, hi in ((left, -math.inf, thr), (right, thr, math.inf)):
-            ratio = nodes[child][1][0] / cover if cover > 0 else 0.0
-            lo0, hi0, z0 = conds.get(feature, (-math.inf, math.inf, 1.0))
-            nxt = dict(conds)
-            nxt[feature] = (max(lo0, lo), min(hi0, hi), z0 * ratio)
-            stack.append((child, nxt))
-    return expected
+def node_table(spark: SparkSession, model, path: str) -> DataFrame:
+    """One row per node of a fitted ``RandomForestRegressionModel``, saved to ``path`` on shared storage."""
+    model.write().save(path)
+    node, split = F.col("nodeData"), F.col("nodeData.split")
+    return spark.read.parquet(os.path.join(path, "data")).select(
+        F.col("treeID").alias("tree"), node["id"].alias("id"), node["prediction"].alias("prediction"),
+        node["impurityStats"][0].alias("cover"), node["leftChild"].alias("left"), node["rightChild"].alias("right"),
+        split["featureIndex"].alias("feature"), F.try_element_at(split["leftCategoriesOrThreshold"], F.lit(1)).alias("threshold"))
+
+
+def expected_value(nodes: DataFrame) -> float:
+    """The forest's prediction when no feature is known: leaf values by cover, over all trees."""
+    leaf = F.when(F.col("left") < 0, F.col("prediction") * F.col("cover"))
+    return nodes.groupBy("tree").agg((F.sum(leaf) / F.max("cover")).alias("value")).agg(F.avg("value")).first()[0]
+
+
+def leaf_paths(nodes: pd.DataFrame) -> list[LeafPath]:
+    """The leaf paths of some whole trees."""
+    out = []
+    for _, tree in nodes.groupby("tree"):
+        node = {r.id: r for r in tree.itertuples(index=False)}
+        stack = [(node[min(node)], {})]
+        while stack:
+            n, conds = stack.pop()
+            if n.left < 0:
+                feats = sorted(conds)
+                lower, upper, zero = (np.array([conds[f][i] for f in feats], dtype=np.float64) for i in range(3))
+                out.append(LeafPath(np.array(feats, dtype=np.int64), lower, upper, zero, float(n.prediction)))
+                continue
+            for child, lo, hi in ((node[n.left], -math.inf, n.threshold), (node[n.right], n.threshold, math.inf)):
+                lo0, hi0, z0 = conds.get(n.feature, (-math.inf, math.inf, 1.0))
+                ratio = child.cover / n.cover if n.cover > 0 else 0.0
+                stack.append((child, {**conds, n.feature: (max(lo0, lo), min(hi0, hi), z0 * ratio)}))
+    return out
 
 
 def _shapley_weights(m: int) -> np.ndarray:
     return np.array([math.factorial(k) * math.factorial(m - 1 - k) / math.factorial(m) for k in range(m)])
 
 
-def shap_values(forest: ForestPaths, x: np.ndarray) -> np.ndarray:
-    """SHAP values (rows × features) of the forest's prediction for rows ``x``."""
+def shap_values(paths: list[LeafPath], x: np.ndarray) -> np.ndarray:
+    """SHAP values (rows × features) for rows ``x``, summed over the trees that the paths belong to."""
     n = x.shape[0]
-    phi = np.zeros((n, forest.n_features))
+    phi = np.zeros(x.shape)
     weights = {}
-    for p in forest.paths:
+    for p in paths:
         m = len(p.features)
         if m == 0:
             continue
@@ -132,4 +113,27 @@ def shap_values(forest: ForestPaths, x: np.ndarray) -> np.ndarray:
             q_zero = poly[:, :m] / z if z > 0 else np.zeros((n, m))
             q = np.where(o[:, None] > 0, q_one, q_zero)
             phi[:, p.features[i]] += p.value * (o - z) * (q @ w)
-    return phi / max(forest.n_trees, 1)
+    return phi
+
+
+def impacts(rows: DataFrame, keys: list[str], nodes: DataFrame, trees: int) -> DataFrame:
+    """``keys``, ``position`` and ``impact``: the SHAP value of each feature of each row (``x``, an array).
+
+    Rows go to every group of trees and trees to every block of rows; neither is ever held whole.
+    """
+    groups = min(trees, 1 + nodes.count() // NODES_AT_ONCE)
+    blocks = 1 + rows.count() // ROWS_AT_ONCE
+    left = rows.select(*keys, "x", F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int").alias("block"),
+                       F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("part"))
+    right = nodes.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"), (F.col("tree") % groups).alias("part"))
+
+    def explain(some_rows: pd.DataFrame, some_trees: pd.DataFrame) -> pd.DataFrame:
+        if some_rows.empty:
+            return some_rows[keys].assign(phi=None)
+        phi = shap_values(leaf_paths(some_trees), np.stack(some_rows.x.to_numpy()))
+        return some_rows[keys].assign(phi=list(phi))
+
+    schema = ", ".join(f"{k} {t}" for k, t in rows.select(*keys).dtypes) + ", phi array<double>"
+    parts = left.groupBy("block", "part").cogroup(right.groupBy("block", "part")).applyInPandas(explain, schema)
+    return parts.select(*keys, F.posexplode("phi").alias("position", "impact")).groupBy(*keys, "position").agg(
+        (F.sum("impact") / trees).alias("impact"))

@@ -29,7 +29,7 @@ def _lineage(spark: SparkSession, data_dir: str) -> Lineage:
 def _replace(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
     """Store a table whole under its name and return it as stored."""
     store = stored_tables(spark)
-    stored = store.replace(name, rows)
+    stored = store.replace(name, rows, bucketed=False)
     store.commit()
     return stored
 

@@ -8,7 +8,6 @@ before any fitting, so the many fits of a validation read a small table.
 from __future__ import annotations
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,12 +28,13 @@ class TargetModel:
     """Training rows, validation and final forest of one target, built on first use."""
 
     def __init__(self, spark: SparkSession, data_dir: str, target: str, params: ForestParams | None = None,
-                 parallelism: int = 4):
+                 parallelism: int = 4, extra: tuple[str, ...] = ()):
         self.spark = spark
         self.data_dir = data_dir
         self.target = target
         self.params = params or ForestParams()
         self.parallelism = parallelism
+        self.extra = extra   # model inputs beyond the target's usual ones
 
     @cached_property
     def _lineage(self) -> Lineage:
@@ -46,7 +46,7 @@ class TargetModel:
 
     @cached_property
     def feature_names(self) -> list[str]:
-        return feat.feature_columns(self.features_table, self.target)
+        return feat.feature_columns(self.features_table, self.target, self.extra)
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -63,9 +63,8 @@ class TargetModel:
     @cached_property
     def predictions(self) -> DataFrame:
         """Out-of-fold predictions: leave-one-out for decoupling, five shuffled folds for EF."""
-        preds = ml.out_of_fold_predictions(materialize(self.folds(), f"folds-{self.target}"), self.feature_names,
-                                           self.target, self.params, self.parallelism)
-        return materialize(preds, f"predictions-{self.target}")
+        return ml.out_of_fold_predictions(materialize(self.folds(), f"folds-{self.target}"), self.feature_names,
+                                          self.target, self.params, self.parallelism)
 
     @cached_property
     def final(self) -> ml.FittedForest:
@@ -134,6 +133,16 @@ def decoupling_cv_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.regression_metrics(_decoupling(spark, data_dir).predictions)
 
 
+def decoupling_start_hour_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leave-one-out MAE and R² of the decoupling model without and with the start hour as an input."""
+    plain = _decoupling(spark, data_dir)
+    hour = TargetModel(spark, data_dir, DECOUPLING, extra=("start_hour",))
+    hour.features_table = plain.features_table
+    return reduce(DataFrame.unionByName, (
+        ml.regression_metrics(m.predictions).select(F.lit(name).alias("inputs"), "*")
+        for name, m in (("standard", plain), ("with_start_hour", hour))))
+
+
 def decoupling_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importance of each feature in the final decoupling forest."""
     return _decoupling(spark, data_dir).importance
@@ -215,6 +224,16 @@ def ef_prediction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.prediction_preview(_ef(spark, data_dir).predictions)
 
 
+def predict_efficiency_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The final efficiency forest applied to every calendar day, beside the day's target if it has one."""
+    m = _ef(spark, data_dir)
+    days = m.features_table
+    trained = not m.rows.isEmpty()
+    predicted = F.col("prediction") if trained else F.lit(None).cast("double")
+    target = F.col(RACE_EF).cast("double")
+    return ml.predict(m.final, days).select(ATHLETE, "day", target.alias("actual"), predicted.alias("predicted"))
+
+
 def ef_linear_surrogate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares fit of the efficiency target on the five most important features."""
     return _ef(spark, data_dir).surrogate()
@@ -225,46 +244,19 @@ def train_ef_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ef(spark, data_dir).summary()
 
 
-def _athletes(rows: DataFrame, min_rows: int = 1) -> list[int]:
-    """Athletes with at least ``min_rows`` training rows (one small row each)."""
-    counts = rows.groupBy(ATHLETE).count().filter(F.col("count") >= min_rows)
-    return sorted(r[0] for r in counts.select(ATHLETE).collect())
-
-
 def ef_leave_one_athlete_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each athlete's days from a forest fitted on all other athletes; metrics per athlete."""
     m = _ef(spark, data_dir)
-    rows = m.rows
-    athletes = _athletes(rows)
-    empty = spark.createDataFrame([], "athlete_id bigint, n bigint, mae double, r2 double")
-    if len(athletes) < 2:
-        return empty
-
-    def one(a: int) -> DataFrame:
-        fitted = ml.fit_forest(rows.filter(F.col(ATHLETE) != a), m.feature_names, m.target, m.params)
-        return ml.predict(fitted, rows.filter(F.col(ATHLETE) == a)).select(
-            ATHLETE, "day", F.col(m.target).alias("actual"), F.col("prediction").alias("predicted"))
-
-    with ThreadPoolExecutor(max_workers=m.parallelism) as pool:
-        preds = reduce(DataFrame.unionByName, pool.map(one, athletes))
-    return ml.regression_metrics(materialize(preds, "loao-predictions"), by=[ATHLETE])
+    rows = materialize(ml.number_athletes(m.rows).withColumnRenamed("number", "fold"), "athlete-folds")
+    return ml.regression_metrics(ml.out_of_fold_predictions(rows, m.feature_names, m.target, m.params, m.parallelism), by=[ATHLETE])
 
 
 def ef_models_per_athlete(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
     """Five-fold validation of one efficiency forest per athlete, using only that athlete's rows."""
     m = _ef(spark, data_dir)
     k, seed = m.params.folds, m.params.seed
-    h = F.xxhash64(ATHLETE, "day", F.lit(seed))
-    rank = F.row_number().over(Window.partitionBy(ATHLETE).orderBy(h, "day")) - 1
-    rows = materialize(m.rows.withColumn("fold", F.pmod(rank, F.lit(k)).cast("int")), "per-athlete-folds")
-    athletes = _athletes(rows, min_rows)
-    if not athletes:
-        return spark.createDataFrame([], "athlete_id bigint, n bigint, mae double, r2 double")
-
-    def one(a: int) -> DataFrame:
-        mine = rows.filter(F.col(ATHLETE) == a)
-        return ml.out_of_fold_predictions(mine, m.feature_names, m.target, m.params, parallelism=k)
-
-    with ThreadPoolExecutor(max_workers=max(1, m.parallelism // 2)) as pool:
-        preds = reduce(DataFrame.unionByName, pool.map(one, athletes))
-    return ml.regression_metrics(materialize(preds, "per-athlete-predictions"), by=[ATHLETE])
+    rank = F.row_number().over(Window.partitionBy(ATHLETE).orderBy(F.xxhash64(ATHLETE, "day", F.lit(seed)), "day")) - 1
+    enough = m.rows.groupBy(ATHLETE).count().where(F.col("count") >= min_rows)
+    rows = m.rows.withColumn("fold", F.pmod(rank, F.lit(k)).cast("int")).join(enough, ATHLETE, "left_semi")
+    rows = materialize(ml.number_athletes(rows).withColumnRenamed("number", "group"), "per-athlete-folds")
+    return ml.regression_metrics(ml.out_of_fold_predictions(rows, m.feature_names, m.target, m.params, m.parallelism), by=[ATHLETE])

@@ -24,6 +24,7 @@ from pyspark.sql.types import IntegerType, LongType, MapType, StructType
 from wattlake.session import materialize
 
 BUCKETS = 32
+UNSORTED = -1  # bucket of rows that were stored as they came
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class TableStore:
         rows = self.spark.read.schema(stored).option("basePath", base).parquet(*(f"{base}/version={e[0]}" for e in entries))
         if only is not None:
             if set(self.layouts[name].bucket) <= set(only.columns):
-                rows = rows.where(F.col("bucket").isin([r[0] for r in only.select(self._bucket(name)).distinct().collect()]))
+                rows = rows.where(F.col("bucket").isin([UNSORTED] + [r[0] for r in only.select(self._bucket(name)).distinct().collect()]))
             rows = rows.join(only.distinct(), only.columns, "left_semi")
         if len(entries) > 1:
             group = self.layouts[name].group
@@ -102,8 +103,11 @@ class TableStore:
         base = f"{self.root}/{name}_changed"
         return self.spark.read.option("basePath", base).parquet(*(f"{base}/version={v}" for v in versions))
 
-    def _write(self, name: str, rows: DataFrame, whole: bool, version: int) -> None:
-        rows = rows.withColumn("bucket", self._bucket(name)).hint("rebalance", F.col("bucket"))
+    def _write(self, name: str, rows: DataFrame, whole: bool, version: int, bucketed: bool = True) -> None:
+        if bucketed:
+            rows = rows.withColumn("bucket", self._bucket(name)).hint("rebalance", F.col("bucket"))
+        else:
+            rows = rows.withColumn("bucket", F.lit(UNSORTED))
         rows.write.partitionBy("bucket").parquet(f"{self.root}/{name}/version={version}")
         self._pending.append((version, name, whole, rows.drop("bucket").schema.json()))
 
@@ -111,9 +115,12 @@ class TableStore:
         last = max((e[0] for e in self._log + self._pending), default=0)
         return max(last + 1, time.time_ns() // 1000)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` as the whole table and return it as stored."""
-        self._write(name, rows, True, self.next_version())
+    def replace(self, name: str, rows: DataFrame, bucketed: bool = True) -> DataFrame:
+        """Store ``rows`` as the whole table and return it as stored.
+
+        Without buckets the rows need no shuffle, but later merges read all of them.
+        """
+        self._write(name, rows, True, self.next_version(), bucketed)
         return self.read(name)
 
     def merge(self, name: str, fresh: DataFrame, scope: DataFrame | None = None) -> DataFrame:
