@@ -34,6 +34,9 @@ SIMILARITY = 0.8
 BANDS, ROWS = 25, 5  # finds a pair at the threshold with probability 0.99995
 POSITIONS = 128
 UNLIKE = 42  # positions; at similarity 0.8, 24 are expected, and more than 42 one time in 10,000
+BINS = 1024  # of the second sketch, for texts in crowded bands only
+SPREAD = 4  # deviations from what the threshold leads to expect; one pair in 30,000 lies further off
+SMALL = 5_000_000  # ids that may be sent to every executor
 NIBBLES = 0x1111111111111111  # the lowest of every four bits
 REMEMBERED = 500_000  # word hashes kept per worker process
 SHINGLES_AT_ONCE = 1 << 18
@@ -109,6 +112,11 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], positions: int = POSIT
     return out
 
 
+def packed(nibbles: np.ndarray) -> np.ndarray:
+    """Numbers below 16, sixteen to a long."""
+    return (nibbles[:, ::2] << 4 | nibbles[:, 1::2]).view("int64")
+
+
 def lists(rows: np.ndarray) -> pa.ListArray:
     """An Arrow list for each row of a matrix."""
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype="int32") * rows.shape[1]), pa.array(rows.ravel()))
@@ -128,8 +136,7 @@ def sign(docs: DataFrame) -> DataFrame:
             for row in range(ROWS):
                 bands = mixed(bands + points[:, row * BANDS:(row + 1) * BANDS] + np.uint64(row + 1))
             bands = mixed(bands + np.arange(BANDS, dtype="uint64")).view("int64")
-            nibbles = (points & np.uint64(15)).astype("uint8")
-            marks = (nibbles[:, ::2] << 4 | nibbles[:, 1::2]).view("int64")
+            marks = packed((points & np.uint64(15)).astype("uint8"))
             sizes = pa.array([int(count.sum()) for _, count in bags], pa.int64())
             return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(same), sizes, lists(bands), lists(marks)],
                                               ["doc_id", "same", "size", "bands", "marks"])
@@ -168,42 +175,69 @@ def similarity(a: Column, b: Column) -> Column:
     return overlap(a, b)
 
 
+def unequal(x: Column, y: Column) -> Column:
+    """How many of sixteen packed numbers differ."""
+    x = x.bitwiseXOR(y)
+    x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+    return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(NIBBLES)))
+
+
 def alike(a: str, b: str) -> Column:
     """Whether the signatures leave the similarity in reach."""
-    def unlike(i: int) -> Column:
-        x = F.col(f"{a}.marks")[i].bitwiseXOR(F.col(f"{b}.marks")[i])
-        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
-        return F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(NIBBLES)))
+    return sum(unequal(F.col(f"{a}.marks")[i], F.col(f"{b}.marks")[i]) for i in range(POSITIONS // 16)) <= UNLIKE
+
+
+def sketch(words: list[bytes]) -> np.ndarray:
+    """One-permutation sketch of a text's shingles, each occurrence on its own: four bits of the smallest hash in
+    every bin, 0 for an empty bin. Short texts keep nearly all their shingles."""
+    found, counts = shingles(words)
+    occurrence = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes = np.sort(mixed(np.repeat(found, counts) + occurrence.astype("uint64") * np.uint64(0x9E3779B97F4A7C15)))
+    bins, first = np.unique(hashes >> np.uint64(64 - BINS.bit_length() + 1), return_index=True)
+    nibbles = np.zeros(BINS, "uint8")
+    nibbles[bins.astype("int64")] = hashes[first] % np.uint64(15) + np.uint64(1)
+    return packed(nibbles[None])[0]
+
+
+def closely_alike(a: str, b: str, threshold: float) -> Column:
+    """Whether the sketches leave the similarity in reach.
+
+    A bin can only differ if a shingle does, and of two texts at the threshold a known number does. In long texts bins
+    hold many shingles, and fewer bins differ than that: then chance sets the limit.
+    """
+    sizes = F.col(f"{a}.size") + F.col(f"{b}.size")
+    filled = BINS * (1 - F.exp(-sizes / ((1 + threshold) * BINS)))
+    rate = (1 - threshold) * 14 / 15  # different hashes may agree in four bits
+    most = F.least(sizes * (1 - threshold) / (1 + threshold), rate * filled + SPREAD * F.sqrt(rate * (1 - rate) * filled))
+    return F.aggregate(F.zip_with(f"{a}.sketch", f"{b}.sketch", unequal), F.lit(0), lambda total, n: total + n) <= most + 1e-6
+
 
-    return sum(map(unlike, range(POSITIONS // 16))) <= UNLIKE
+def texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``rep`` is in the stored table ``wanted``. Few ids go to the texts, instead of all texts to the ids."""
+    return texts.join(F.broadcast(wanted) if wanted.count() <= SMALL else wanted, "rep", "left_semi")
+
+
+def sketched(texts: DataFrame) -> DataFrame:
+    """``rep`` and ``sketch`` of texts."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [sketch(words_of(text.as_py())) for text in batch.column(1)]
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), lists(np.stack(rows))], ["rep", "sketch"])
+
+    return texts.select("rep", "text").mapInArrow(build, "rep long, sketch array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``a``, ``b`` of texts that are similar enough."""
     pairs = materialize(pairs, "candidates")
-    wanted = pairs.select(F.col("a").alias("rep")).distinct().union(pairs.select("b").distinct())
-    texts = materialize(texts.join(wanted, "rep", "left_semi"), "candidate-texts")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("rep")).distinct()
+    texts = materialize(texts_of(texts, materialize(wanted, "candidate-ids")), "candidate-texts")
     left, right = (texts.select(F.col("rep").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab")
     return (pairs.join(left, "a").join(right, "b")
             .where(similarity(F.col("text_a"), F.col("text_b")) >= threshold).select("a", "b"))
 
 
-def unshared(texts: DataFrame) -> DataFrame:
-    """How many shingles of each text (``same``) stand in no other of the given texts."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for text in batch.column(0):
-                words = words_of(text.as_py())
-                found, counts = shingles(words)
-                yield pa.RecordBatch.from_arrays([pa.array([digest(words)]), lists(found.view("int64")[None]), lists(counts[None])],
-                                                 ["same", "shingles", "counts"])
-
-    return (texts.select("text").mapInArrow(build, "same string, shingles array<long>, counts array<long>")
-            .select(F.xxhash64("same").alias("key"), F.explode(F.arrays_zip("shingles", "counts")).alias("s"))
-            .groupBy("s.shingles").agg(F.count("*").alias("texts"), F.min("key").alias("key"), F.min("s.counts").alias("n"))
-            .where("texts = 1").groupBy("key").agg(F.sum("n").alias("unshared")))
-
-
 def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` of its near-duplicates.
 
@@ -236,19 +270,16 @@ def group_near_duplicates(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     groups = materialize(groups.join(centre, "centre", "left")
                          .withColumn("apart", F.col("group") != F.coalesce("centre_group", "centre")), "band-members")
     open_bands = groups.where("apart and rep != centre").select("band").distinct()
-    groups = materialize(groups.join(open_bands, "band", "left_semi"), "open-band-members")
-    alone = unshared(texts.join(groups.select("rep").distinct(), "rep", "left_semi"))
-    # a text shares at most the shingles that others have too
-    able = (marks.withColumn("key", F.xxhash64("same")).join(alone, "key", "left")
-            .withColumn("shared", F.col("size") - F.coalesce("unshared", F.lit(0)))
-            .where(F.col("shared") >= threshold * F.col("size")).select("rep", "size", "shared", "bands", "marks"))
-    groups = materialize(groups.join(able, "rep"), "open-texts")
-    most = F.least("x.shared", "y.shared")
+    groups = groups.join(open_bands, "band", "left_semi")
+    open_texts = texts_of(texts, materialize(groups.select("rep").distinct(), "open-ids"))
+    sketches = materialize(sketched(open_texts).dropDuplicates(["rep"]), "open-sketches")
+    groups = materialize(groups.join(marks, "rep").join(sketches, "rep").drop("same"), "open-texts")
+    smaller, larger = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
     rest = groups.where("apart").alias("x").join(groups.alias("y"), "band").where(
         (F.col("x.group") != F.col("y.group")) & (F.col("y.rep") != F.col("x.centre"))
-        & (~F.col("y.apart") | (F.col("x.rep") > F.col("y.rep")))
-        & (most >= threshold * (F.col("x.size") + F.col("y.size") - most)) & alike("x", "y")
-        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band")))  # once per pair
+        & (~F.col("y.apart") | (F.col("x.rep") > F.col("y.rep"))) & (smaller >= threshold * larger) & alike("x", "y")
+        & (F.array_min(F.array_intersect("x.bands", "y.bands")) == F.col("x.band"))  # once per pair
+        & closely_alike("x", "y", threshold))
     more = verified(rest.select(F.col("x.rep").alias("a"), F.col("y.rep").alias("b")).distinct(), texts, threshold)
     placed = components(links.unionByName(materialize(more, "links")))
     found = members.join(placed.withColumnRenamed("node", "rep"), "rep", "left").groupBy("doc_id").agg(
