@@ -38,7 +38,7 @@ BINS = 1024  # of the second sketch, for texts in crowded bands only
 SPREAD = 4  # deviations from what the threshold leads to expect; one pair in 30,000 lies further off
 SMALL = 5_000_000  # ids that may be sent to every executor
 NIBBLES = 0x1111111111111111  # the lowest of every four bits
-REMEMBERED = 500_000  # word hashes kept per worker process
+REMEMBERED = 200_000  # word hashes kept at once, some 25 MB; forgotten when documents have been signed
 SHINGLES_AT_ONCE = 1 << 18
 
 SIGNATURE = "doc_id long, same string, size long, bands array<long>, marks array<long>"
@@ -155,6 +155,7 @@ def sign(docs: DataFrame) -> DataFrame:
                     names, same, bags, held = [], [], [], 0
         if names:
             yield finish(names, same, bags)
+        _hashes.clear()
 
     return docs.select("doc_id", "text").mapInArrow(build, SIGNATURE)
 

@@ -25,7 +25,7 @@ SMOOTHING = 0.5
 MOST_FAVOUR = 0.1  # log-ratio; most text is good, so a word can speak against it but hardly for it
 TEMPERATURE = 0.02  # of the draw; at 0 the best documents are kept, without chance
 LABELLED_ROWS = 50_000  # labels that the target model and the cut are fitted on
-REMEMBERED = 1_000_000  # words kept per worker process
+REMEMBERED = 200_000  # words kept at once, some 30 MB; forgotten when a task ends
 SETTLED = 10_000  # keys that are sorted on the driver to find the last one kept
 
 
@@ -58,6 +58,7 @@ def log_ratios(labelled: DataFrame) -> np.ndarray:
                 total[0] += grams
                 if target:
                     total[1] += grams
+        _buckets.clear()
         seen = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])], ["bucket", "n", "t"])
 
@@ -79,6 +80,7 @@ def importance(text: Column, ratios: np.ndarray) -> Column:
         for texts in batches:
             grams = map(_buckets.of_text, texts)
             yield pd.Series([float(ratios[g].sum() / np.sqrt(max(len(g), 1))) for g in grams], dtype="float64")
+        _buckets.clear()
 
     return score(text)
 
