@@ -141,14 +141,16 @@ def classify(intensity: Column, duration: Column, rest: Column, cadence: Column)
     return F.coalesce(_label_rules(intensity, duration, rest, cadence), F.lit(cfg.COAST_LABEL))
 
 
-def build_intervals(enriched: DataFrame) -> DataFrame:
+def build_intervals(enriched: DataFrame, extra_aggs: dict[str, Column] | None = None) -> DataFrame:
     """Cut every power ride into blocks, measure each block and label it.
 
     Means skip NULL readings and are rounded half to even to 3 places, as are
     NP and decoupling; EF is the rounded NP over the rounded mean heart rate.
     The label uses mean power ÷ FTP, duration, the next block's duration
-    (0 for the last block) and cadence.
+    (0 for the last block) and cadence. ``extra_aggs`` are further aggregates of a
+    block's samples, added under their names.
     """
+    extra_aggs = extra_aggs or {}
     rides = enriched.filter(F.col("route") == "power")
     blocks = segment_blocks(rides)
     keys = [*RIDE_KEYS, "block_id"]
@@ -160,6 +162,7 @@ def build_intervals(enriched: DataFrame) -> DataFrame:
         F.min_by("ts", F.when(F.col("ts").isNotNull(), F.col("seq"))).alias("start_ts"),
         F.first("ftp").alias("ftp"),
         F.first("source_file").alias("source_file"),
+        *(agg.alias(name) for name, agg in extra_aggs.items()),
     ))
     nxt = F.lead("n_samples", 1, 0).over(Window.partitionBy(*RIDE_KEYS).orderBy("block_id"))
     out = measured.select(
@@ -167,14 +170,14 @@ def build_intervals(enriched: DataFrame) -> DataFrame:
         nxt.cast("long").alias("next_duration_s"),
         round_half_even(F.col("np"), 3).alias("np_power"),
         round_half_even(F.col("decoupling"), 3).alias("decoupling"),
-        "ftp", "source_file",
+        "ftp", "source_file", *extra_aggs,
     )
     ef = F.when((F.col("avg_hr") == 0) | F.col("avg_hr").isNull(), None).otherwise(
         F.col("np_power") / F.col("avg_hr"))
     label = classify(F.col("avg_power") / F.col("ftp"), F.col("duration_s"), F.col("next_duration_s"),
                      F.col("cadence"))
     return out.withColumns({"ef": ef, "interval_label": label, "status": F.col("status").cast("int")}).select(
-        *INTERVAL_COLUMNS)
+        *INTERVAL_COLUMNS, *extra_aggs)
 
 
 def work_rest_profile(intervals: DataFrame) -> DataFrame:

@@ -26,11 +26,11 @@ def heart_rate_zone(h, thhr):
     )
 
 
-def enrich(samples: DataFrame, thresholds: DataFrame) -> DataFrame:
+def enrich(samples: DataFrame, thresholds: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Samples with imputed heart rate, zone, load points and, on power rides, the work flag.
 
     Keeps the internal columns ``route``, ``ftp`` and ``source_file`` for the
-    interval job. Activities with unusable zone edges, and power rides with
+    interval job, and those named by ``keep``. Activities with unusable zone edges, and power rides with
     no power reading at all, are left out (see ``rejected_files``).
     """
     th = thresholds.filter(F.col("thhr_used") * cfg.ZONE_EDGES[-1] < cfg.ZONE_CEILING).select(
@@ -50,7 +50,7 @@ def enrich(samples: DataFrame, thresholds: DataFrame) -> DataFrame:
         F.element_at(F.create_map(*[x for i in range(1, 6) for x in (F.lit(f"z{i}"), F.lit(i))]), zone),
         F.lit(0))
     return df.withColumns({"hr_zone": zone, "etrimp_points": points.cast("int")}).select(
-        *ENRICHED_COLUMNS, "route", "ftp", "source_file")
+        *ENRICHED_COLUMNS, "route", "ftp", "source_file", *keep)
 
 
 def activity_load(enriched: DataFrame) -> DataFrame:

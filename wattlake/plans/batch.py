@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wattlake.config import RIDE_KEYS
 from wattlake.operators import (
-    activities, effort, effort_clusters, features, fitness, ingest, interval_reports, power_curve, reports, samples,
+    activities, double_recordings, effort, effort_clusters, features, fitness, half_lives, ingest, interval_reports, power_curve,
+    recovery, reports, samples,
 )
 from wattlake.operators.samples import ENRICHED_COLUMNS
 from wattlake.plans.lineage import Lineage
@@ -121,6 +122,19 @@ def threshold_backfill_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples.backfill_effect(found, Lineage(of_rides(lin.raw, found.select(*RIDE_KEYS))).samples)
 
 
+def double_recorded_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities recorded by two devices at once, and the load that counts twice.
+
+    Only the records of these activities are read again for scoring.
+    """
+    lin = _lineage(spark, data_dir)
+    pairs = materialize(double_recordings.recorded_together(lin.samples), "recorded-together")
+    rides = double_recordings.members(pairs)
+    enriched = samples.enrich(Lineage(of_rides(lin.raw, rides)).samples, lin.thresholds)
+    scored = samples.score_activities(lin.clean.join(rides, list(RIDE_KEYS), "left_semi"), enriched)
+    return double_recordings.with_double_load(pairs, scored)
+
+
 def hr_zone_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seconds and share per heart-rate zone and activity."""
     return samples.zone_time(_lineage(spark, data_dir).enriched)
@@ -184,6 +198,12 @@ def cluster_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return effort_clusters.cluster_efforts(effort_clusters.block_points(lin.intervals, lin.thresholds))
 
 
+def heart_rate_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fall of the heart rate in the minute after each hard effort."""
+    lin = _lineage(spark, data_dir)
+    return recovery.heart_rate_recovery(lin.samples, lin.thresholds)
+
+
 def monthly_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of interval time per label, athlete and month."""
     return interval_reports.monthly_label_mix(_lineage(spark, data_dir).intervals)
@@ -254,6 +274,12 @@ def ef_trend_28d(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitness.rolling_mean_days(targets.filter(F.col("target_race_ef").isNotNull()), "target_race_ef", 28)
 
 
+def personal_half_lives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each athlete's half-lives of fitness and fatigue that explain their race form best."""
+    lin = Lineage.read(spark, data_dir, reuse=True)
+    return half_lives.personal_half_lives(lin.calendar, features.daily_targets(lin.intervals))
+
+
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily model feature table."""
     return Lineage.read(spark, data_dir, reuse=True).features()
