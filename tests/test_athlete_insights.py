@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import RAW_TABLES, diff_rows, duckdb_rows
-from wattlake.operators import double_recordings, half_lives, recovery
+from wattlake.config import all_labels
+from wattlake.operators import double_recordings, half_lives, recovery, ride_matches
 from wattlake.plans import batch
 from wattlake.plans.batch_sql import DOUBLE_RECORDED_ACTIVITIES_SQL
 
@@ -102,3 +103,30 @@ def test_half_lives_equal_a_direct_search(spark):
     assert r.r2_standard == pytest.approx(every[42, 7], abs=1e-9)
     assert tuple(found[3]) == (3, 6, None, None, None, None)
     assert found[4].r2 == 0  # no load explains nothing
+
+
+def test_most_similar_earlier_ride_equals_a_direct_search(spark):
+    rng = random.Random(5)
+    width = len(dict.fromkeys(all_labels()))
+    rides = []
+    for i in range(400):
+        shares = [0.0] * width
+        for _ in range(rng.choice([1, 4, 4])):  # many rides hold one kind of effort only
+            shares[rng.randrange(3)] += 1.0
+        shares = [x / sum(shares) for x in shares]
+        if i % 4 == 0:
+            shares[3:6] = (y := [rng.random() / 9 for _ in range(3)])
+            shares[0] += 1 - sum(y) - sum(shares[:3])
+        rides.append((i % 5 // 4, f"r{i}", START + dt.timedelta(hours=rng.randrange(200)), shares, rng.random()))
+    schema = "athlete_id long, activity_id string, start_time timestamp_ntz, shares array<double>, ef double"
+    for block_rides in (7, 4096):
+        found = {r.activity_id: r for r in ride_matches.like_for_like(spark.createDataFrame(rides, schema), block_rides).collect()}
+        assert len(found) == len(rides)
+        for athlete, name, start, shares, ef in rides:
+            earlier = [(sum(abs(x - y) for x, y in zip(shares, s)), t, r, e) for a, r, t, s, e in rides if a == athlete and t < start]
+            nearest = min((d for d, *_ in earlier), default=None)
+            want = max(((t, r, e) for d, t, r, e in earlier if d <= nearest + 1e-9), default=None)
+            r = found[name]
+            assert (r.match_id, r.match_ef) == ((want[1], want[2]) if want else (None, None)), name
+            assert r.distance == (pytest.approx(nearest, abs=1e-6) if want else None)
+            assert r.ef_change == (ef - want[2] if want else None)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from wattlake.config import RIDE_KEYS
 from wattlake.operators import (
     activities, double_recordings, effort, effort_clusters, features, fitness, half_lives, ingest, interval_reports, power_curve,
-    recovery, reports, samples,
+    recovery, reports, ride_matches, samples,
 )
 from wattlake.operators.samples import ENRICHED_COLUMNS
 from wattlake.plans.lineage import Lineage
@@ -274,6 +274,12 @@ def ef_trend_28d(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitness.rolling_mean_days(targets.filter(F.col("target_race_ef").isNotNull()), "target_race_ef", 28)
 
 
+def like_for_like_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every power ride compared with the athlete's most similar earlier ride."""
+    lin = Lineage.read(spark, data_dir, reuse=True)
+    return ride_matches.like_for_like(ride_matches.ride_profiles(lin.intervals, lin.enriched, lin.clean))
+
+
 def personal_half_lives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each athlete's half-lives of fitness and fatigue that explain their race form best."""
     lin = Lineage.read(spark, data_dir, reuse=True)
