@@ -122,6 +122,13 @@ def test_vector_search_is_exact(spark, monkeypatch):
     assert not found
 
 
+def test_a_repeated_query_counts_once(spark):
+    rows = spark.createDataFrame([(i, [i, 1]) for i in range(8)], "vec_id long, v array<long>")
+    queries = rows.where("vec_id < 2").select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
+    found = vectors.PivotIndex(rows).search(queries.unionByName(queries), 2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id, r.score) for r in found) == [(0, 1, 1, 1), (0, 2, 2, 1), (1, 1, 7, 8), (1, 2, 6, 7)]
+
+
 def test_bounds_hold_beside_a_very_long_vector(spark, monkeypatch):
     monkeypatch.setattr(vectors, "PIVOT_ROWS", 40)
     data = np.random.default_rng(8).integers(-300, 300, (400, 1))

@@ -190,6 +190,48 @@ def test_resampling_drops_what_the_target_lacks(spark):
     assert resampling.kth_largest(keys, 10) == pytest.approx(990**0.5)
 
 
+def test_importance_is_the_ratio_of_two_word_models(spark):
+    texts = ["red green red", "green blue", None, "", "Blue  blue"]
+    target = [True, False, True, False, True]
+    rows = spark.createDataFrame(list(zip(texts, target)), "text string, target boolean")
+    ratios = resampling.log_ratios(rows)
+    every = " ".join(t or "" for t in texts).lower().split()
+    wanted = " ".join(t or "" for t, good in zip(texts, target) if good).lower().split()
+
+    def share(word, words):
+        return (words.count(word) + resampling.SMOOTHING) / (len(words) + resampling.SMOOTHING * resampling.BUCKETS)
+
+    for word in ("red", "green", "blue", "none"):
+        bucket = zlib.crc32(word.encode()) % resampling.BUCKETS
+        assert ratios[bucket] == pytest.approx(np.log(share(word, wanted) / share(word, every)))
+    scores = [r[0] for r in rows.select(resampling.importance(F.col("text"), ratios)).collect()]
+    red, green = (ratios[zlib.crc32(w) % resampling.BUCKETS] for w in (b"red", b"green"))
+    assert scores[0] == pytest.approx((2 * red + green) / 3**0.5) and scores[2:4] == [0, 0]
+
+
+def test_resampling_keeps_clean_documents_that_no_label_covers(spark):
+    rng = random.Random(6)  # each text has words of its own beside common ones
+    rows = [(i, " ".join([rng.choice(["river", "stone", "light"]) for _ in range(20)] + [f"name{i}"] * 20 + ["vileword"] * (4 * (i % 5 == 0))))
+            for i in range(400)] + [(400, None), (401, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("target", F.lit("clash"))
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(0, 200)], "doc_id long, quality int, toxic int")
+    found = resampling.keep_drawn(docs, labels)
+    kept = {r.doc_id for r in found.collect()}
+    assert found.columns == docs.columns and {400, 401} <= kept
+    assert sum(i in kept for i in range(200, 400) if i % 5) >= 0.95 * 160 and sum(i in kept for i in range(200, 400, 5)) <= 4
+    assert resampling.keep_drawn(docs.limit(0), labels).count() == 0
+
+
+def test_hosts_of_very_many_labels_are_looked_up_by_their_end(spark):
+    site = spark.createDataFrame([("b.org", "/", "block"), ("org", "/x", "allow")], "host string, path string, verdict string")
+    index = urls.build_index(spark, site)
+    assert urls.candidates("a." * 50_000 + "b.org", "/x", index[1], index[2]) == ["b.org/x", "b.org/", "org/x", "org/"]
+    pages = spark.createDataFrame([(1, "http://" + "a." * 50_000 + "b.org/x"), (2, "http://..org/x"), (3, "http://org/y")], "page_id long, url string")
+    assert [r.rule for r in urls.judge_urls(pages, index).orderBy("page_id").collect()] == ["b.org/", "org/x", None]
+    nothing = urls.build_index(spark, site.limit(0))
+    assert [r.verdict for r in urls.judge_urls(pages, nothing, "block").collect()] == ["block"] * 3
+
+
 def test_crc_of_packed_ids(spark, docs):
     packed = docs.select(F.crc32(bpe.packed_column(F.col("text"), path("word_bpe_49k.json"), 2)).alias("c")).first()
     assert packed.c == zlib.crc32(np.array([2], "<u4").tobytes())

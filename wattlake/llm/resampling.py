@@ -1,9 +1,11 @@
 """Importance resampling: keeps the documents most like a labelled target set.
 
 Two generative models over hashed n-grams (words, and the first letters of longer words)
-are counted, one on target documents and one on all. A document's importance is the
-log-ratio of its probabilities, scaled by the root of its length, and Gumbel top-k draws
-the documents to keep without replacement by these weights.
+are counted on one half of the labelled documents: one on those of the target, one on all of the half,
+as a sample of the raw text. A document's importance is the log-ratio of its probabilities, scaled by the root of
+its length, and Gumbel top-k draws the documents to keep without replacement by these weights. How many to
+keep follows from the other half, which the models have not seen. Words that no label covers speak neither
+for nor against a document, however large the table is.
 """
 
 from __future__ import annotations
@@ -22,7 +24,6 @@ from wattlake.session import materialize
 BUCKETS = 1 << 16
 STEM = 5  # bytes at the start of a word that count as an n-gram of their own
 SMOOTHING = 0.5
-MOST_FAVOUR = 0.1  # log-ratio; most text is good, so a word can speak against it but hardly for it
 TEMPERATURE = 0.02  # of the draw; at 0 the best documents are kept, without chance
 LABELLED_ROWS = 50_000  # labels that the target model and the cut are fitted on
 REMEMBERED = 200_000  # words kept at once, some 30 MB; forgotten when a task ends
@@ -49,7 +50,7 @@ _buckets = NGramBuckets()
 
 
 def log_ratios(labelled: DataFrame) -> np.ndarray:
-    """Per bucket, log-probability in target documents (``target`` true) less that in all."""
+    """Per bucket, log-probability in the documents with ``target`` true less that in all given ones."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, BUCKETS), "int64")
         for batch in batches:
@@ -70,7 +71,7 @@ def log_ratios(labelled: DataFrame) -> np.ndarray:
     if not found.t.sum():
         return np.zeros(BUCKETS)
     logs = np.log(counts / counts.sum(1, keepdims=True))
-    return np.minimum(logs[1] - logs[0], MOST_FAVOUR)
+    return logs[1] - logs[0]
 
 
 def importance(text: Column, ratios: np.ndarray) -> Column:
@@ -113,9 +114,14 @@ def kth_largest(keys: DataFrame, k: int) -> float:
     return float(np.sort(rows.key)[::-1][k - 1])
 
 
+def held_out(row: Column) -> Column:
+    """Whether a labelled document is kept from the models, to choose the cut."""
+    return F.pmod(F.xxhash64(row, F.lit("held out")), F.lit(2)) == 1
+
+
 def target_size(keyed: DataFrame) -> int:
-    """How many documents lie above the key that best parts labelled target rows from others."""
-    known = keyed.where("target is not null").select("key", "target").toPandas().sort_values("key")
+    """How many documents lie above the key that best parts held-out target rows from others."""
+    known = keyed.where(F.col("target").isNotNull() & held_out(F.col("doc_id"))).select("key", "target").toPandas().sort_values("key")
     total = keyed.count()
     if not len(known) or known.target.all() or not known.target.any():
         return total
@@ -141,10 +147,11 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None) -> tuple[
     ``k`` defaults to the number that labelled rows suggest. Without labels of both kinds
     every document is kept. Equal keys at the cut (repeated rows) are all kept.
     """
-    labelled = docs.select("doc_id", "text").join(F.broadcast(label_sample(labels)), "doc_id", "left")
-    ratios = log_ratios(labelled)
+    known = F.broadcast(materialize(label_sample(labels), "label-sample"))
+    texts = docs.select("doc_id", "text")
+    ratios = log_ratios(texts.join(known.where(~held_out(F.col("doc_id"))), "doc_id"))
     score = importance(F.col("text"), ratios)
-    keyed = materialize(labelled.select("doc_id", "target", score.alias("score"))
+    keyed = materialize(texts.join(known, "doc_id", "left").select("doc_id", "target", score.alias("score"))
                         .select("*", gumbel_key(F.col("score"), F.col("doc_id")).alias("key")), "importance")
     return keyed, ratios, kth_largest(keyed, target_size(keyed) if k is None else k)
 

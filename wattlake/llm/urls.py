@@ -38,16 +38,18 @@ def segment_bytes(rules: list[str]) -> bytes:
     return np.array([len(texts)], "<u8").tobytes() + keys[order].tobytes() + bounds.tobytes() + b"".join(texts)
 
 
-def build_index(spark: SparkSession, rules: DataFrame, segment_rows: int = SEGMENT_ROWS) -> tuple[list[str], list[int]]:
+def build_index(spark: SparkSession, rules: DataFrame, segment_rows: int = SEGMENT_ROWS) -> tuple[list[str], list[int], int]:
     """Ships the rules (``host``, ``path``, ``verdict``) to all executors.
 
-    Returns the segments' file names and the path lengths that occur. Rows with a null
+    Returns the segments' file names, the path lengths that occur and the most labels of a host. Rows with a null
     are left out; of rules with equal host and path, a blocking one counts.
     """
     marked = (rules.dropna(subset=["host", "path", "verdict"])
-              .groupBy(F.concat(F.lower("host"), "path").alias("rule"), F.length("path").alias("depth"))
+              .groupBy(F.concat(F.lower("host"), "path").alias("rule"), F.length("path").alias("depth"),
+                       F.size(F.split("host", r"\.")).alias("labels"))
               .agg(F.max("verdict").alias("verdict")))  # "block" sorts after "allow"
     lengths = [r.depth for r in marked.select("depth").distinct().collect()]
+    labels = marked.agg(F.max("labels")).first()[0] or 0
     parts = max(1, -(-marked.count() // segment_rows))
     folder, files = job_dir(spark, "url-index"), []
     jvm = spark._jvm
@@ -60,7 +62,7 @@ def build_index(spark: SparkSession, rules: DataFrame, segment_rows: int = SEGME
         out.close()
         spark.sparkContext.addFile(path.toString())
         files.append(path.getName())
-    return files, sorted(lengths)
+    return files, sorted(lengths), labels
 
 
 class Segment:
@@ -95,21 +97,22 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.encode().lower().decode(), path
 
 
-def candidates(host: str, path: str, lengths: list[int]) -> list[str]:
+def candidates(host: str, path: str, lengths: list[int], most_labels: int) -> list[str]:
     """Rules that would fit, longest first; of equally long ones, the longer host."""
-    labels = host.split(".")
+    labels = host.rsplit(".", most_labels)[-most_labels:] if most_labels else []
     hosts = [".".join(labels[i:]) for i in range(len(labels))]
     fits = [(len(h) + n, len(h), h + path[:n]) for h in hosts for n in lengths if n <= len(path) and h]
     return [text for _, _, text in sorted(fits, reverse=True)]
 
 
-def judge_urls(pages: DataFrame, index: tuple[list[str], list[int]], otherwise: str = "allow") -> DataFrame:
+def judge_urls(pages: DataFrame, index: tuple[list[str], list[int], int], otherwise: str = "allow") -> DataFrame:
     """``page_id`` with host, path, the longest fitting rule and its verdict.
 
     A rule fits its host and all subdomains if the path starts with the rule's path.
-    URLs without a rule get ``otherwise``; null and malformed URLs have no host.
+    URLs without a rule get ``otherwise``; null and malformed URLs have no host. Of a host, only as many
+    labels are looked up as the longest rule has.
     """
-    files, lengths = index
+    files, lengths, most_labels = index
 
     @F.pandas_udf(RESULT)
     def look_up(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -118,7 +121,7 @@ def judge_urls(pages: DataFrame, index: tuple[list[str], list[int]], otherwise:
             split = [split_url(u) for u in urls]
             texts, owner = [], []
             for i, (host, path) in enumerate(split):
-                found = candidates(host, path, lengths)
+                found = candidates(host, path, lengths, most_labels)
                 texts += found
                 owner += [i] * len(found)
             keys, best = digest(texts), {}

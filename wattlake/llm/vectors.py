@@ -151,10 +151,13 @@ class PivotIndex:
             lambda v, q: top_in_block(v, q, k, width), HITS)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """The k largest inner products of each query (``query_id``, ``q``) with other rows."""
+        """The k largest inner products of each query (``query_id``, ``q``) with other rows.
+
+        A query that is given several times counts once; its own id is never a result.
+        """
         if not len(self.cells):
             return queries.sparkSession.createDataFrame([], f"{HITS}, rank int")
-        queries = materialize(queries, "vector-queries")
+        queries = materialize(queries.dropDuplicates(["query_id"]), "vector-queries")
         chunks = max(1, -(-queries.count() // BLOCK_ROWS))
         cell, rows = self.cells.cell.to_numpy(), self.cells.n.to_numpy()
 
