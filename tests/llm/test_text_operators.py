@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattlake.llm import bpe, hmm, licences, packing, resampling, rollups, rules, urls
+from wattlake.llm import bpe, hmm, licences, packing, resampling, rollups, rules, urls, word_pieces
 from wattlake.session import job_dir, materialize
 
 TEXTS = [
@@ -42,6 +42,20 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs):
     assert all(r.back == (r.text or "") for r in back.collect())
 
 
+def test_packed_ids_equal_the_library(spark):
+    # made-up texts: marks, special tokens in both cases, combining letters, all kinds of white space
+    odd = ["a.. b", "A. b, c", "a<|endoftext|> a|> b", "<|ENDOFTEXT|> A.", "\u0130x", "\xe9. \xc9. e\u0301 x", "don't. DON'T",
+           ".", "x\u0144.\n y", "\uff11\uff12 ab1 \xdf. \u0149", "a\tb c. d", "a\r\nb.", "a!?'s b", "we'll;= x&*( 's", "x." * 5000]
+    texts = TEXTS + odd
+    rows = spark.createDataFrame(list(enumerate(texts)), "n int, text string").coalesce(1)
+    library = Tokenizer.from_file(path("word_bpe_49k.json"))
+    found = rows.select("n", word_pieces.packed_column(F.col("text"), path("word_bpe_49k.json"), 2).alias("ids")).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        assert np.frombuffer(r.ids, "<u4").tolist() == [*library.encode(texts[r.n] or "", add_special_tokens=False).ids, 2]
+    assert rows.limit(0).select(word_pieces.packed_column(F.col("text"), path("word_bpe_49k.json"), 2)).count() == 0
+
+
 def test_unsplit_text_is_joined_exactly():
     rng = random.Random(3)
     tokenizer = Tokenizer.from_file(path("byte_bpe_50k.json"))
@@ -52,7 +66,7 @@ def test_unsplit_text_is_joined_exactly():
 
 
 def test_packing_places_every_token_once(spark, docs):
-    tokens = materialize(docs.select("doc_id", bpe.packed_column(F.col("text"), path("word_bpe_49k.json"), 2).alias("ids")), "t")
+    tokens = materialize(docs.select("doc_id", word_pieces.packed_column(F.col("text"), path("word_bpe_49k.json"), 2).alias("ids")), "t")
     whole = {r.doc_id: np.frombuffer(r.ids, "<u4") for r in tokens.collect()}
     pieces = packing.pack(tokens, window=64, shard_tokens=5000).collect()
     ends, at = {}, Counter()
@@ -233,5 +247,5 @@ def test_hosts_of_very_many_labels_are_looked_up_by_their_end(spark):
 
 
 def test_crc_of_packed_ids(spark, docs):
-    packed = docs.select(F.crc32(bpe.packed_column(F.col("text"), path("word_bpe_49k.json"), 2)).alias("c")).first()
+    packed = docs.select(F.crc32(word_pieces.packed_column(F.col("text"), path("word_bpe_49k.json"), 2)).alias("c")).first()
     assert packed.c == zlib.crc32(np.array([2], "<u4").tobytes())

@@ -240,19 +240,6 @@ def encode_column(text: Column, tokenizer_path: str) -> Column:
     return encode(text)
 
 
-def packed_column(text: Column, tokenizer_path: str, end_id: int) -> Column:
-    """Token ids as binary, little-endian unsigned 32-bit numbers, with ``end_id`` after them."""
-    end = np.array([end_id], "<u4").tobytes()
-
-    @F.pandas_udf("binary")
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for series in texts:
-            for part in slices(series):
-                yield pd.Series([ids.tobytes() + end for ids in encoder(tokenizer_path).encode(part)], dtype=object)
-
-    return encode(text)
-
-
 def decode_column(ids: Column, tokenizer_path: str) -> Column:
     """The text of an ``array<int>`` column of byte-level token ids (null: null)."""
     @F.pandas_udf("string")

@@ -19,6 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattlake.llm.word_pieces import spread
+
 WINDOW = 4096
 SHARD_TOKENS = 1_000_000  # tokens of the documents indexed together
 K1, B = 1.2, 0.75
@@ -171,10 +173,9 @@ class Shard:
 
     def neighbours(self, seed: int) -> Iterator[int]:
         """Unused documents by falling score against the seed, then in row order."""
-        scores = np.zeros(len(self.left))
-        for t in self.term[self.by_doc[seed]:self.by_doc[seed + 1]].tolist():
-            at = slice(self.posting_at[t], self.posting_at[t + 1])
-            scores[self.posting_doc[at]] += self.posting_weight[at]
+        terms = self.term[self.by_doc[seed]:self.by_doc[seed + 1]]
+        at = spread(self.posting_at[terms], self.posting_at[terms + 1] - self.posting_at[terms])
+        scores = np.bincount(self.posting_doc[at], self.posting_weight[at], len(self.left))
         scores[self.left == 0] = -1
         scores[seed] = -1
         best = 32

@@ -22,6 +22,7 @@ from wattlake.llm import (
     sharding,
     urls,
     vectors,
+    word_pieces,
 )
 from wattlake.session import job_dir, materialize
 
@@ -104,7 +105,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(docs: DataFrame) -> DataFrame:
     """Pieces of tokenised documents laid out in windows of 4096 tokens."""
-    ids = bpe.packed_column(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    ids = word_pieces.packed_column(F.col("text"), tokenizer_file("word_bpe_49k.json"), end_id=2)
     tokens = materialize(docs.select("doc_id", ids.alias("ids")), "packing-tokens")
     return packing.pack(tokens).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                                        "doc_tokens", "sequence_id", "offset")
