@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.bpe import WORD_END, Encoder
 
-TEXT_AT_ONCE = 1 << 23  # bytes of text cut at a time; a longer text is cut alone
+TEXT_AT_ONCE = 1 << 22  # bytes of text cut at a time; a longer text is cut alone
 LETTER = r"[a-z\x{df}-\x{f6}\x{f8}-\x{ff}]"
 MARK = "[!-&(-/:;=?@]"  # no apostrophes, which may start a word, and none that special tokens hold
 
