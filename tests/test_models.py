@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wattlake.config import ForestParams
 from wattlake.functions.stats import correlation_p_value
+from wattlake.operators import forest
 from wattlake.operators import modelling as ml
 from wattlake.operators import treeshap
 
@@ -81,6 +82,42 @@ def test_leave_one_out_numbers_rows(rows):
     assert list(numbered.fold) == list(range(60))
 
 
+def test_leave_one_out_takes_no_job_per_row(rows, monkeypatch):
+    monkeypatch.setattr(ml, "fit_forest", lambda *_: 1 / 0)
+    numbered = ml.number_rows(rows)
+    preds = ml.out_of_fold_predictions(numbered, FEATURES, "y", PARAMS).toPandas()
+    assert sorted(preds.fold) == list(range(60))
+    for p in preds.itertuples():
+        others = preds.actual[preds.fold != p.fold]
+        assert others.min() - 1e-9 <= p.predicted <= others.max() + 1e-9
+    assert 1 - ((preds.actual - preds.predicted)**2).sum() / ((preds.actual - preds.actual.mean())**2).sum() > 0.5
+
+
+@pytest.mark.parametrize("fold", [[0, 1, 2, 3, 4, 5, 6], [0, 0, 1, 1, 1, 2, 2], [0, 1]])
+def test_each_row_is_predicted_by_a_whole_forest_that_never_saw_it(fold):
+    fold = np.array(fold)
+    samples = [s for part in range(3) for s in forest.held_out_samples(fold, 20, 42, part, 3)]
+    assert (sum(out.astype(int) for _, out in samples) == 20).all()
+    assert all(weights[out].sum() == 0 and weights.sum() > 0 for weights, out in samples)
+
+
+def test_trees_split_until_targets_are_equal():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(200, 3)), rng.normal(size=200)
+    x[::7, 1] = np.nan
+    nodes = forest.grow(x, forest.value_ranks(x), y, np.ones((2, 200), dtype=int))
+    tree, row = np.repeat([0, 1], 200), np.tile(np.arange(200), 2)
+    assert (nodes.predict(x, tree, row) == y[row]).all()
+
+
+def test_tables_too_large_for_whole_trees_are_fitted_too(spark, rows, monkeypatch):
+    monkeypatch.setattr(forest, "WHOLE_TREE_ROWS", 10)
+    fitted = ml.fit_forest(rows, FEATURES, "y", ForestParams(trees=5, seed=1, max_depth=5, max_bins=32))
+    assert np.allclose([r.importance for r in ml.feature_importance(spark, fitted).where("feature = 'flat'").collect()], 0)
+    got = ml.predict(fitted, rows).select("y", "prediction").toPandas()
+    assert len(got) == 60 and got.y.corr(got.prediction) > 0.9
+
+
 def test_importance_and_shap(spark, rows, tmp_path):
     fitted = ml.fit_forest(rows, FEATURES, "y", PARAMS)
     imp = ml.feature_importance(spark, fitted).toPandas().set_index("feature")
