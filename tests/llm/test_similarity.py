@@ -138,3 +138,22 @@ def test_bounds_hold_beside_a_very_long_vector(spark, monkeypatch):
     at = {cell: i for i, cell in enumerate(index.cells.cell)}
     for r in index.rows.collect():
         assert (bounds[:, at[r.cell]] >= data @ np.array(r.v)).all()
+
+
+def test_a_query_travels_once_per_section(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "PIVOT_ROWS", 40)
+    monkeypatch.setattr(vectors, "SECTION_ROWS", 150)
+    monkeypatch.setattr(vectors, "BLOCK_VALUES", 4000)
+    data = np.random.default_rng(9).integers(-300, 300, (600, 20))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(data)], "vec_id long, v array<long>")
+    queries = rows.where("vec_id % 3 = 0").select(F.col("vec_id").alias("query_id"), F.col("v").alias("q"))
+    index, sent, visits = vectors.PivotIndex(rows), [], vectors.PivotIndex.compare
+    monkeypatch.setattr(vectors.PivotIndex, "compare", lambda self, v, *rest: sent.append(v) or visits(self, v, *rest))
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in index.search(queries, 5).collect()}
+    scores = data @ data.T
+    for q in range(0, 600, 3):
+        best = sorted((-int(s), i) for i, s in enumerate(scores[q]) if i != q)[:5]
+        assert [found[q, n + 1] for n in range(5)] == [(i, -s) for s, i in best]
+    for v in sent:
+        assert v.count() == v.select("query_id", "section").distinct().count()
+    assert sent[1].count() * 4 < sent[1].selectExpr("sum(size(cells))").first()[0]

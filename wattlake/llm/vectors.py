@@ -5,7 +5,8 @@ product belongs to the nearest vector. Each is keyed by its nearest pivot and it
 to it, and each pivot's vectors are cut into annuli. By the triangle inequality an annulus
 between distances a and b holds nothing nearer to a query at distance d than d - b or a - d.
 A query first searches its most promising annuli; its worst result there then rules out
-every annulus whose bound is lower, and the rest are searched.
+every annulus whose bound is lower, and the rest are searched. Annuli are compared a
+section at a time, so that a query travels once per section and not once per annulus.
 """
 
 from __future__ import annotations
@@ -23,7 +24,9 @@ SCALE = 256
 PIVOT_ROWS = 4096  # vectors per pivot, up to MAX_PIVOTS
 MAX_PIVOTS = 256
 ANNULI = 8  # per pivot
-BLOCK_ROWS = 8192  # vectors of an annulus, and queries, that one task compares at once
+BLOCK_VALUES = 2**21  # numbers of the vectors, and of the queries, that one task compares at once
+SECTION_ROWS = 512  # least vectors of a section, so that small tables still make several tasks
+SECTIONS = 64  # into which a table is cut unless that makes them larger than a block
 
 HITS = "query_id long, vec_id long, score long"
 
@@ -52,33 +55,47 @@ def best(hits: DataFrame, k: int) -> DataFrame:
     return hits.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
 
 
-def top_in_block(vectors: pa.Table, queries: pa.Table, k: int, width: int) -> pa.Table:
-    """Each query's k best of a block of vectors; of equal scores the smaller ids."""
-    ids, names = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
-    order = np.argsort(ids, kind="stable")
-    ids, v = ids[order], matrix(vectors["v"], width)[order]
-    rows, found, scores = [], [], []
-    for at in range(0, len(names) if len(ids) else 0, 256):
-        q = matrix(queries["q"].slice(at, 256), width)
-        exact = np.abs(q).max(initial=0) * np.abs(v).max(initial=0) * width < 2**53
+def leading(query: np.ndarray, vector: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
+    """Positions of each query's k best hits; of equal scores those of the smaller ids."""
+    order = np.lexsort((vector, -score, query))
+    query = query[order]
+    return order[np.arange(len(query)) - np.searchsorted(query, query) < k]
+
+
+def top_in_block(ids: np.ndarray, v: np.ndarray, names: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
+    """Queries, vectors and scores: each query's k best of a block of vectors."""
+    found = [(np.empty(0, "int64"),) * 3]
+    at_once = max(1, BLOCK_VALUES // max(1, len(ids)))
+    for at in range(0, len(names) if len(ids) else 0, at_once):
+        q, name = queries[at:at + at_once], names[at:at + at_once]
+        exact = np.abs(q).max(initial=0) * np.abs(v).max(initial=0) * v.shape[1] < 2**53
         score = (q @ v.T).astype("int64") if exact else q.astype("int64") @ v.T.astype("int64")
-        own = names[at:at + 256, None] == ids
+        own = name[:, None] == ids
         score[own] = np.iinfo("int64").min
         least = np.partition(score, -k, axis=1)[:, -k] if k < len(ids) else score.min(1)
         row, column = np.nonzero((score >= least[:, None]) & ~own)
         hit = score[row, column]
-        sort = np.lexsort((column, -hit, row))
-        row, column, hit = row[sort], column[sort], hit[sort]
-        keep = np.arange(len(row)) - np.searchsorted(row, row) < k
-        rows.append(names[at + row[keep]])
-        found.append(ids[column[keep]])
-        scores.append(hit[keep])
-    parts = [np.concatenate(x) if x else np.empty(0, "int64") for x in (rows, found, scores)]
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), parts)))
+        keep = leading(row, ids[column], hit, k)
+        found.append((name[row[keep]], ids[column[keep]], hit[keep]))
+    return [np.concatenate(x) for x in zip(*found)]
+
+
+def top_in_section(vectors: pa.Table, queries: pa.Table, k: int, width: int) -> pa.Table:
+    """Each query's k best among the vectors of those annuli (``cells``) that it visits."""
+    ids, v, cell = vectors["vec_id"].to_numpy(), matrix(vectors["v"], width), vectors["cell"].to_numpy()
+    names, q, visits = queries["query_id"].to_numpy(), matrix(queries["q"], width), queries["cells"].combine_chunks()
+    visitor, visited = np.repeat(np.arange(len(names)), np.diff(visits.offsets.to_numpy())), visits.flatten().to_numpy()
+    hits = [(np.empty(0, "int64"),) * 3]
+    for c in np.unique(cell):
+        here, guests = cell == c, visitor[visited == c]
+        hits.append(top_in_block(ids[here], v[here], names[guests], q[guests], k))
+    hits = [np.concatenate(x) for x in zip(*hits)]
+    keep = leading(*hits, k)
+    return pa.table({name: x[keep] for name, x in zip(("query_id", "vec_id", "score"), hits)})
 
 
 class PivotIndex:
-    """Stored vectors with their annulus (``cell``) and block, and each annulus's limits."""
+    """Stored vectors with their annulus (``cell``), and each annulus's limits and sections."""
 
     def __init__(self, vectors: DataFrame):
         vectors = materialize(vectors, "vectors")
@@ -107,8 +124,13 @@ class PivotIndex:
             "vec_id", "v", "distance", (F.col("pivot") * ANNULI + ring).alias("cell"))
         #: at most MAX_PIVOTS * ANNULI rows
         self.cells = self.rows.groupBy("cell").agg(F.min("distance").alias("low"), F.max("distance").alias("high"),
-                                                   F.count("*").alias("n")).toPandas()
-        self.cells["blocks"] = -(-self.cells.n // BLOCK_ROWS)
+                                                   F.count("*").alias("n")).orderBy("cell").toPandas()
+        self.block_rows = max(1, BLOCK_VALUES // max(1, self.width))
+        section_rows = min(self.block_rows, max(SECTION_ROWS, size.n // SECTIONS))
+        end = self.cells.n.cumsum()
+        #: a section holds neighbouring annuli, and a large annulus is spread over several sections
+        self.cells["section"] = (end - self.cells.n) // section_rows
+        self.cells["sections"] = (end - 1) // section_rows - self.cells.section + 1
 
     def __getstate__(self) -> dict:
         """Tasks get the pivots and limits, not the table."""
@@ -137,18 +159,28 @@ class PivotIndex:
         nearest = np.maximum(to_pivot - high - slack(high), low - to_pivot - slack(low)) - slack(to_pivot)
         return (squares - np.maximum(0, nearest)**2) / 2 + error
 
+    def visits(self, queries: pa.RecordBatch, wanted: np.ndarray) -> pa.RecordBatch:
+        """Each query once per section that holds some of its ``wanted`` annuli, with these as ``cells``."""
+        row, column = np.nonzero(wanted)
+        spread = self.cells.sections.to_numpy()[column]
+        nth = np.arange(spread.sum()) - np.repeat(np.cumsum(spread) - spread, spread)
+        row, column = np.repeat(row, spread), np.repeat(column, spread)
+        section = self.cells.section.to_numpy()[column] + nth   # never falls within a query
+        first = np.flatnonzero(np.r_[True, (row[1:] != row[:-1]) | (section[1:] != section[:-1])][:len(row)])
+        cells = pa.ListArray.from_arrays(pa.array(np.r_[first, len(row)], "int32"), pa.array(self.cells.cell.to_numpy()[column]))
+        return pa.RecordBatch.from_arrays([c.take(pa.array(row[first])) for c in queries.columns[:2]] +
+                                          [pa.array(section[first]), cells], ["query_id", "q", "section", "cells"])
+
     def compare(self, visits: DataFrame, chunks: int, k: int) -> DataFrame:
-        """Best k per query and block over visits (``query_id``, ``q``, ``cell``)."""
-        blocks = self.rows.sparkSession.createDataFrame(self.cells[["cell", "blocks"]])
-        chunk = F.pmod(F.xxhash64("query_id"), F.lit(chunks)).alias("chunk")
-        left = self.rows.join(F.broadcast(blocks), "cell").select(
-            "cell", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"),
+        """Best k per query and section over visits (``query_id``, ``q``, ``section``, ``cells``)."""
+        sections = self.rows.sparkSession.createDataFrame(self.cells[["cell", "section", "sections"]])
+        left = self.rows.join(F.broadcast(sections), "cell").select(
+            "cell", (F.col("section") + F.pmod(F.xxhash64("vec_id"), "sections")).alias("section"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.lit(chunks - 1).cast("long"))).alias("chunk"), "vec_id", "v")
-        right = visits.join(F.broadcast(blocks), "cell").select(
-            "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), chunk, "query_id", "q")
-        keys, width = ["cell", "block", "chunk"], self.width
+        right = visits.withColumn("chunk", F.pmod(F.xxhash64("query_id"), F.lit(chunks)))
+        keys, width = ["section", "chunk"], self.width
         return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-            lambda v, q: top_in_block(v, q, k, width), HITS)
+            lambda v, q: top_in_section(v, q, k, width), HITS)
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """The k largest inner products of each query (``query_id``, ``q``) with other rows.
@@ -158,24 +190,23 @@ class PivotIndex:
         if not len(self.cells):
             return queries.sparkSession.createDataFrame([], f"{HITS}, rank int")
         queries = materialize(queries.dropDuplicates(["query_id"]), "vector-queries")
-        chunks = max(1, -(-queries.count() // BLOCK_ROWS))
-        cell, rows = self.cells.cell.to_numpy(), self.cells.n.to_numpy()
+        chunks = max(1, -(-queries.count() // self.block_rows))
+        rows = self.cells.n.to_numpy()
+        at_once = max(1, BLOCK_VALUES // max(2 * len(rows), (1 + int(self.cells.section.max())) * self.width))
 
         def visit(first: bool):
             def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in batches:
+                for batch in (b.slice(at, at_once) for b in batches for at in range(0, b.num_rows, at_once)):
                     bound = self.bounds(matrix(batch.column(1), self.width))
                     order = np.argsort(-bound, axis=1, kind="stable")
                     before = np.cumsum(rows[order], axis=1) - rows[order]
                     near = np.empty(bound.shape, bool)  # enough annuli for k rows beside the query's own
                     np.put_along_axis(near, order, before <= k, axis=1)
                     wanted = near if first else ~near & (bound >= batch.column(2).to_numpy(zero_copy_only=False)[:, None])
-                    row, column = np.nonzero(wanted)
-                    yield pa.RecordBatch.from_arrays([c.take(pa.array(row)) for c in batch.columns[:2]] +
-                                                     [pa.array(cell[column])], ["query_id", "q", "cell"])
+                    yield self.visits(batch, wanted)
             return choose
 
-        schema = "query_id long, q array<long>, cell long"
+        schema = "query_id long, q array<long>, section long, cells array<long>"
         near = materialize(best(self.compare(queries.mapInArrow(visit(True), schema), chunks, k), k), "nearest-annuli")
         worst = near.groupBy("query_id").agg(F.when(F.count("*") == k, F.min("score")).alias("worst"))
         known = queries.join(worst, "query_id", "left").select(
