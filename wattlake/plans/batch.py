@@ -20,7 +20,7 @@ from wattlake.operators import (
 from wattlake.operators.samples import ENRICHED_COLUMNS
 from wattlake.plans.lineage import Lineage
 from wattlake.plans.upkeep import of_rides, stored_tables, unscored
-from wattlake.session import materialize
+from wattlake.session import materialize, spread
 
 
 def _lineage(spark: SparkSession, data_dir: str) -> Lineage:
@@ -177,7 +177,7 @@ def work_rest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, NP, intensity, decoupling and work time per activity."""
     lin = Lineage.read(spark, data_dir, reuse=True)
-    power = effort.ride_power(lin.enriched)
+    power = effort.ride_power(spread(lin.enriched, RIDE_KEYS))
     return reports.activity_overview(
         lin.scored, lin.thresholds, power, power, effort.work_rest_profile(lin.intervals), lin.intervals)
 
@@ -277,7 +277,7 @@ def ef_trend_28d(spark: SparkSession, data_dir: str) -> DataFrame:
 def like_for_like_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every power ride compared with the athlete's most similar earlier ride."""
     lin = Lineage.read(spark, data_dir, reuse=True)
-    return ride_matches.like_for_like(ride_matches.ride_profiles(lin.intervals, lin.enriched, lin.clean))
+    return ride_matches.like_for_like(ride_matches.ride_profiles(lin.intervals, spread(lin.enriched, RIDE_KEYS), lin.clean))
 
 
 def personal_half_lives(spark: SparkSession, data_dir: str) -> DataFrame:
