@@ -19,7 +19,7 @@ from wattlake.config import ACTIVITY, ATHLETE, RIDE_KEYS
 from wattlake.functions.columns import file_stem
 from wattlake.operators import activities, effort, features, fitness, reports, samples
 from wattlake.plans.lineage import Lineage
-from wattlake.session import materialize, shared_dir
+from wattlake.session import materialize, shared_dir, spread
 from wattlake.sources.store import Layout, TableStore
 from wattlake.sources.tables import RawTables
 
@@ -93,9 +93,9 @@ def rebuild(store: TableStore, raw: RawTables) -> None:
     steps = lin.__dict__  # a stored table takes the place of its definition
     steps["summaries"] = store.replace("raw_activities", lin.summaries)
     steps["samples"] = store.replace("samples", lin.samples)
-    steps["enriched"] = store.replace("enriched_samples", lin.enriched)
+    steps["enriched"] = store.replace("enriched_samples", samples.enrich(spread(lin.samples, RIDE_KEYS), lin.thresholds))
     steps["scored"] = store.replace("clean_activities", lin.scored)
-    steps["intervals"] = store.replace("intervals", lin.intervals)
+    steps["intervals"] = store.replace("intervals", effort.build_intervals(spread(lin.enriched, RIDE_KEYS)))
     steps["calendar"] = store.replace("calendar", lin.calendar)
     store.replace("features", lin.features(list(cfg.all_labels())))
     store.replace("rejects", lin.rejects)
