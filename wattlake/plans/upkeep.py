@@ -149,13 +149,13 @@ def _refresh_rides(store: TableStore, raw: RawTables, rides: DataFrame, athletes
 
     scored = unscored(clean)
     if "enriched_samples" in wanted:
-        store.merge("enriched_samples", samples.enrich(store.read("samples", redo), thresholds), redo)
+        store.merge("enriched_samples", samples.enrich(spread(store.read("samples", redo), RIDE_KEYS), thresholds), redo)
         enriched = store.read("enriched_samples", redo)
         again = samples.score_activities(clean.join(redo, keys, "left_semi"), enriched)
         same = clean.join(redo, keys, "left_anti").join(stored.select(*keys, "etrimp"), keys)
         scored = again.unionByName(same)
         if "intervals" in wanted:
-            store.merge("intervals", effort.build_intervals(enriched), redo)
+            store.merge("intervals", effort.build_intervals(spread(enriched, RIDE_KEYS)), redo)
     store.merge("clean_activities", scored.select(*activities.CLEAN_COLUMNS, "etrimp"), athletes)
     if "rejects" in wanted:
         lin = Lineage(of_rides(raw, redo))
