@@ -249,3 +249,17 @@ def test_hosts_of_very_many_labels_are_looked_up_by_their_end(spark):
 def test_crc_of_packed_ids(spark, docs):
     packed = docs.select(F.crc32(word_pieces.packed_column(F.col("text"), path("word_bpe_49k.json"), 2)).alias("c")).first()
     assert packed.c == zlib.crc32(np.array([2], "<u4").tobytes())
+
+
+def test_sketches_take_few_tokens_at_a_time(monkeypatch):
+    sizes, terms_of = [], packing.terms_of
+    monkeypatch.setattr(packing, "terms_of", lambda ids, bounds: sizes.append(len(ids)) or terms_of(ids, bounds))
+    rng = np.random.default_rng(4)
+    ids, bounds = rng.integers(0, 70_000, 200_000).astype("<u4"), np.arange(0, 200_001, 1000)
+    idf = rng.random(70_000)
+    sketch, telling = packing.Likeness(idf, 1000.0).describe(np.arange(200), ids, bounds)
+    assert sum(sizes) == 200_000 and max(sizes) <= 1 << 16
+    for doc in (0, 64, 199):
+        term, n = np.unique(ids[bounds[doc]:bounds[doc + 1]], return_counts=True)
+        assert telling[doc] == term[np.argmax(packing.bm25(idf, term, n, 1000, 1000.0).astype("float32"))]
+    assert np.allclose(np.linalg.norm(sketch, axis=1), 1, atol=1e-3)

@@ -24,6 +24,7 @@ from wattlake.llm.word_pieces import spread
 WINDOW = 4096
 SHARD_TOKENS = 1_000_000  # tokens of the documents indexed together
 K1, B = 1.2, 0.75
+TOKENS_AT_ONCE = 1 << 16  # looked at together, so that they stay in the processor's cache
 SKETCH = 32  # numbers that stand for a document's weighted tokens in the tree
 SAMPLE_ROWS = 131_072  # documents that the tree is grown on
 LEAF_ROWS = 8  # documents of the sample per leaf, at least
@@ -40,11 +41,13 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def terms_of(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, token and count of every distinct token of every document."""
-    keys = np.repeat(np.arange(len(bounds) - 1) << 32, np.diff(bounds)) | ids
+    small = len(bounds) <= 1 << 16 and ids.max(initial=0) < 1 << 16  # both fit one short number, which sorts faster
+    kind, bits = ("uint32", 16) if small else ("int64", 32)
+    keys = np.repeat(np.arange(len(bounds) - 1, dtype=kind) << bits, np.diff(bounds)) | ids.astype(kind, copy=False)
     keys.sort()
-    starts = np.flatnonzero(np.diff(keys, prepend=-1))
-    distinct = keys[starts]
-    return distinct >> 32, distinct & 0xFFFFFFFF, np.diff(starts, append=len(keys))
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
+    distinct = keys[starts].astype("int64")
+    return distinct >> bits, distinct & (1 << bits) - 1, np.diff(starts, append=len(keys))
 
 
 def token_document_counts(tokens: DataFrame) -> pd.DataFrame:
@@ -54,8 +57,8 @@ def token_document_counts(tokens: DataFrame) -> pd.DataFrame:
         for batch in batches:
             ids, bounds = flat(batch.column(0))
             first = 0
-            while first < batch.num_rows:  # about as many tokens at a time as a shard has
-                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SHARD_TOKENS)))
+            while first < batch.num_rows:
+                last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + TOKENS_AT_ONCE)))
                 part = slice(bounds[first], bounds[min(last, batch.num_rows)])
                 found = np.bincount(terms_of(ids[part], bounds[first:last + 1] - bounds[first])[1])
                 if len(found) > len(total):
@@ -89,12 +92,14 @@ class Likeness:
         sketch, telling = np.empty((len(names), SKETCH), "float32"), np.empty(len(names), "int64")
         first = 0
         while first < len(names):
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SHARD_TOKENS // 8)) - 1)
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + TOKENS_AT_ONCE)) - 1)
             own = bounds[first:last + 1] - bounds[first]
             doc, term, n = terms_of(ids[bounds[first]:bounds[last]], own)
             weight = bm25(self.idf, term, n, np.diff(own)[doc], self.mean_length).astype("float32")
             starts = np.searchsorted(doc, np.arange(last - first))
-            sketch[first:last] = np.add.reduceat(signs[term] * weight[:, None], starts)
+            rows, ends = signs.take(term, 0), np.append(starts, len(term)).tolist()
+            for i, (a, b) in enumerate(zip(ends[:-1], ends[1:]), first):
+                np.dot(weight[a:b], rows[a:b], sketch[i])
             heaviest = np.flatnonzero(weight == np.maximum.reduceat(weight, starts)[doc])
             telling[first:last] = term[heaviest[np.searchsorted(doc[heaviest], np.arange(last - first))]]
             first = last

@@ -33,8 +33,8 @@ class WordEncoder:
     def __init__(self, path: str):
         self.general = Encoder(path)
 
-    def _distinct(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of distinct parts of text, and where each part's ids start and how many they are."""
+    def _distinct(self, parts: pa.Array, end_id: int) -> tuple[pa.Array, np.ndarray]:
+        """Packed ids of distinct parts of text, ``end_id`` last, and where among them each part's are."""
         latin = self.general.latin
         plain = pc.match_substring_regex(parts, f"^{LETTER}+$")
         words = parts.filter(plain).cast(pa.string())
@@ -42,13 +42,11 @@ class WordEncoder:
         ranks = np.array(latin.merges.encode_ordinary(joined + WORD_END if joined else ""), "int64")
         others = list(self.general.encode(parts.filter(pc.invert(plain)).to_pylist()))
         plain = plain.to_numpy(zero_copy_only=False)
-        lengths = np.zeros(len(parts), "int64")
-        lengths[plain] = np.diff(np.flatnonzero(latin.ends[ranks]), prepend=-1)
-        lengths[~plain] = [len(o) for o in others[:np.count_nonzero(~plain)]]
-        starts = np.zeros(len(parts), "int64")
-        starts[plain] = np.cumsum(lengths[plain]) - lengths[plain]
-        starts[~plain] = len(ranks) + np.cumsum(lengths[~plain]) - lengths[~plain]
-        return np.concatenate([latin.id_of[ranks], *others]), starts, lengths
+        place = np.where(plain, np.cumsum(plain) - 1, len(words) + np.cumsum(~plain) - 1)
+        others = others[:len(parts) - len(words)]
+        bounds = np.concatenate([[0], np.flatnonzero(latin.ends[ranks]) + 1, len(ranks) + np.cumsum([*map(len, others), 1])])
+        ids = np.concatenate([latin.id_of[ranks], *others, np.array([end_id], "<u4")])
+        return pa.Array.from_buffers(pa.large_binary(), len(parts) + 1, [None, pa.py_buffer(bounds.astype("int64") * 4), pa.py_buffer(ids)]), place
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text's followed by ``end_id``, and the bounds of the texts among them."""
@@ -57,12 +55,11 @@ class WordEncoder:
         texts = pc.if_else(special, texts, pc.ascii_lower(texts))  # special tokens hold for one case only
         split = pc.split_pattern(pc.replace_substring_regex(texts, f"({LETTER})({MARK}+) ", r"\1 \2 "), " ")
         parts = split.flatten().dictionary_encode()
-        ids, starts, lengths = self._distinct(parts.dictionary)
+        ids, place = self._distinct(parts.dictionary, end_id)
         ends = split.offsets.to_numpy()[1:]
-        at = np.insert(parts.indices.to_numpy(), ends, len(starts))  # one more part, the end
-        starts, lengths = np.append(starts, len(ids))[at], np.append(lengths, 1)[at]
-        bounds = np.append(0, np.cumsum(lengths)[ends + np.arange(len(ends))])
-        return np.append(ids, np.uint32(end_id))[spread(starts, lengths)], bounds
+        laid_out = ids.take(pa.array(np.insert(place[parts.indices.to_numpy()], ends, len(place))))
+        bounds = np.frombuffer(laid_out.buffers()[1], "int64", len(laid_out) + 1)[np.append(0, ends + np.arange(1, len(ends) + 1))] // 4
+        return np.frombuffer(laid_out.buffers()[2] or b"", "<u4", bounds[-1]), bounds
 
 
 @lru_cache(maxsize=2)
