@@ -218,3 +218,12 @@ def test_tree_shap_matches_brute_force(spark, rows, tmp_path, monkeypatch):
                     without = np.mean([value(t, row, set(s)) for t in nodes.values()])
                     total += w * (with_i - without)
             assert math.isclose(phi[k, i], total, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_tree_shap_adds_up_on_deep_paths_that_repeat_features():
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(300, 4)), rng.normal(size=300)
+    grown = forest.grow(x, forest.value_ranks(x), y, np.ones((1, 300), dtype=int))
+    nodes = pd.DataFrame({"tree": 0, "id": np.arange(len(grown.tree)), **{c: getattr(grown, c) for c in (
+        "prediction", "cover", "left", "right", "feature", "threshold")}})
+    assert np.allclose(treeshap.shap_values(nodes, x).sum(1) + y.mean(), y, rtol=1e-6, atol=1e-9)
