@@ -7,7 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from wattlake import config as cfg
+from wattlake import session
 from wattlake.operators.effort import build_intervals, power_profile
+from wattlake.operators.features import label_load_ewma
 
 SCHEMA = ("athlete_id long, activity_id string, seq int, ts timestamp_ntz, power double, heart_rate double, "
           "cadence double, is_work int, hr_zone string, etrimp_points int, route string, ftp int, source_file string")
@@ -89,3 +92,16 @@ def test_results_do_not_depend_on_other_rides_or_partitioning(spark):
     mixed = {tuple(r) for r in build_intervals(a.unionByName(b).repartition(5)).filter(F.col("activity_id") == "a")
              .collect()}
     assert alone == mixed
+
+
+def test_label_loads_are_dealt_out_to_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 50)
+    first, second = cfg.all_labels()[:2]
+    # made-up blocks: ten athletes with one label on their first and one on their last of thirty days
+    blocks = spark.range(20).selectExpr(
+        "id div 2 as athlete_id", "timestamp'2024-03-01 08:00:00' + make_interval(0, 0, 0, 29 * (id % 2)) as start_ts",
+        f"if(id % 2 = 0, '{first}', '{second}') as interval_label", "60 as duration_s")
+    loads = label_load_ewma(blocks)
+    assert loads.rdd.getNumPartitions() == 13
+    assert loads.count() == 10 * 2 * 30
+    assert loads.agg({"seconds": "sum"}).first()[0] == 20 * 60
