@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,6 +43,19 @@ def test_encoding_equals_the_library_and_decodes_back(spark, docs):
     assert all(r.back == (r.text or "") for r in back.collect())
 
 
+def test_encoding_lets_a_batch_go_before_it_takes_the_next():
+    held = []
+
+    def batches():
+        for _ in range(3):
+            held.append(pa.total_allocated_bytes() - before)
+            yield pa.array(["some made-up words"] * 100_000 if len(held) < 3 else [], pa.string())
+
+    before = pa.total_allocated_bytes()
+    assert sum(map(len, word_pieces.packed_ids(batches(), path("word_bpe_49k.json"), 2))) == 200_000
+    assert len(held) == 3 and max(held) < 100_000
+
+
 def test_packed_ids_equal_the_library(spark):
     # made-up texts: marks, special tokens in both cases, combining letters, all kinds of white space
     odd = ["a.. b", "A. b, c", "a<|endoftext|> a|> b", "<|ENDOFTEXT|> A.", "\u0130x", "\xe9. \xc9. e\u0301 x", "don't. DON'T",

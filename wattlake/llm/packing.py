@@ -297,6 +297,8 @@ def pack(tokens: DataFrame, window: int = WINDOW, shard_tokens: int = SHARD_TOKE
             docs.append(batch.column(1)[first:])
         if parts:
             yield from shard(docs, parts)
+        batch = ids = docs = parts = None
+        pa.default_memory_pool().release_unused()  # the worker process outlives this task
 
     filled = tokens.where("octet_length(ids) > 0").select(F.col("doc_id").cast("long"), "ids")
     dealt = by_likeness(filled, Likeness(idf, mean_length), (size.tokens or 0) / shard_tokens)

@@ -78,6 +78,20 @@ def in_parts(texts: pa.Array) -> Iterator[pa.Array]:
         first = last
 
 
+def packed_ids(batches: Iterator[pa.Array], tokenizer_path: str, end_id: int) -> Iterator[pa.Array]:
+    """Packed ids of the texts in each batch, which is let go before the next one is taken.
+
+    Worker processes outlive their tasks, so memory that is no longer used goes back to the system.
+    """
+    for batch in batches:
+        for texts in in_parts(batch):
+            ids, bounds = word_encoder(tokenizer_path).encode(texts, end_id)
+            yield pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((bounds * 4).astype("int32")),
+                                                                  pa.py_buffer(ids.astype("<u4"))])
+        batch = texts = ids = bounds = None
+        pa.default_memory_pool().release_unused()
+
+
 def packed_column(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """Token ids as binary, little-endian unsigned 32-bit numbers, with ``end_id`` after them.
 
@@ -85,10 +99,6 @@ def packed_column(text: Column, tokenizer_path: str, end_id: int) -> Column:
     """
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for texts in in_parts(batch):
-                ids, bounds = word_encoder(tokenizer_path).encode(texts, end_id)
-                yield pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((bounds * 4).astype("int32")),
-                                                                      pa.py_buffer(ids.astype("<u4"))])
+        yield from packed_ids(batches, tokenizer_path, end_id)
 
     return encode(text)
